@@ -185,10 +185,15 @@ def _typed(df: DataFrame, name: str) -> Column:
 
 
 def coerce_columns(df: DataFrame, clean_extra_text: bool = True) -> DataFrame:
-    """Clean and type every canonical column; unmapped text columns are cleaned too."""
+    """Clean and type every canonical column; unmapped text columns are cleaned too.
+
+    Decimal measures are kept as decimals so that sums over them stay exact.
+    """
     cols = []
     for name in df.columns:
-        if name in CANONICAL or name == "fiscal_week":
+        if name in ("units", "net_sales") and isinstance(df.schema[name].dataType, T.DecimalType):
+            cols.append(F.col(name))
+        elif name in CANONICAL or name == "fiscal_week":
             cols.append(_typed(df, name).cast(CANONICAL_TYPES[name]).alias(name))
         elif (
             clean_extra_text

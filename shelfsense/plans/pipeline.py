@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from shelfsense.operators.harmonize import (
     PROVIDERS,
     Provider,
+    canonical_order,
+    coerce_columns,
     harmonize,
     union_feeds,
     with_fiscal_week,
@@ -46,7 +48,7 @@ from shelfsense.operators.quality import (
 )
 from shelfsense.operators.share import DEFAULT_DIMS, weekly_rollup, with_row_share
 from shelfsense.session import cut_lineage
-from shelfsense.sources.files import read_files
+from shelfsense.sources.files import read_files, union_by_name
 from shelfsense.sources.sinks import check_partition_column, write_dead_letters, write_partitioned
 
 log = logging.getLogger(__name__)
@@ -136,10 +138,37 @@ def build(
     spec: RunSpec = RunSpec(),
 ) -> Stages:
     """Plan every stage from raw feeds (provider -> raw rows) and raw masters."""
-    loaded_frames = [df for df in feeds.values() if df is not None]
-    if not loaded_frames:
+    loaded = [df for df in feeds.values() if df is not None]
+    if not loaded:
         raise ValueError("no feed rows to process")
     harmonized = harmonize_feeds(feeds, spec)
+    lineage = union_by_name([df.select("__source", "__source_file") for df in loaded])
+    return build_from_harmonized(harmonized, product, customer, spec, lineage)
+
+
+def build_canonical(
+    fact: DataFrame,
+    product: DataFrame | None,
+    customer: DataFrame | None,
+    spec: RunSpec = RunSpec(),
+) -> Stages:
+    """Plan a run over a fact that already uses canonical column names.
+
+    Text is still cleaned and values typed (decimal measures stay decimal so sums
+    are exact). The fact needs ``__source`` and ``__source_file``; an input order
+    column ``__row_order`` (any orderable type) makes dedupe ties reproducible.
+    """
+    harmonized = canonical_order(coerce_columns(fact))
+    return build_from_harmonized(harmonized, product, customer, spec, harmonized.select("__source", "__source_file"))
+
+
+def build_from_harmonized(
+    harmonized: DataFrame,
+    product: DataFrame | None,
+    customer: DataFrame | None,
+    spec: RunSpec,
+    loaded: DataFrame,
+) -> Stages:
     weeks = with_fiscal_week(harmonized, spec.week_offset, spec.week_rollover, spec.fiscal_fill)
     pm = product_master(product) if product is not None else None
     cm = customer_master(customer) if customer is not None else None
@@ -147,23 +176,12 @@ def build(
     enriched = enrich_customer(product_enriched, cm, broadcast_max_rows=spec.broadcast_max_rows)
     deduped = dedupe(enriched, spec.dedupe_keys)
     validated = with_validation(deduped, spec.required_fields)
-    return _stages_from_validated(
-        validated, spec, loaded=loaded_frames, harmonized=harmonized, weeks=weeks,
-        product_enriched=product_enriched, enriched=enriched, deduped=deduped,
-    )
-
-
-def _stages_from_validated(validated: DataFrame, spec: RunSpec, loaded, **stages) -> Stages:
     good, bad = split_valid(validated)
     scored = with_row_share(good, spec.aggregate_dims)
-    from shelfsense.sources.files import union_by_name
-
-    loaded_union = union_by_name(
-        [df.select("__source", "__source_file") for df in loaded]
-    ) if isinstance(loaded, list) else loaded
     return Stages(
-        loaded=loaded_union, validated=validated, good=good, bad=bad, scored=scored,
-        spec=spec, **stages,
+        loaded=loaded, harmonized=harmonized, weeks=weeks, product_enriched=product_enriched,
+        enriched=enriched, deduped=deduped, validated=validated, good=good, bad=bad,
+        scored=scored, spec=spec,
     )
 
 
