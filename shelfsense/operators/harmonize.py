@@ -21,6 +21,7 @@ from shelfsense.functions import (
     coerce_number,
     fiscal_week_offset,
     nan_to_null,
+    strip_space,
 )
 from shelfsense.sources.files import union_by_name
 
@@ -187,23 +188,40 @@ def _typed(df: DataFrame, name: str) -> Column:
 def coerce_columns(df: DataFrame, clean_extra_text: bool = True) -> DataFrame:
     """Clean and type every canonical column; unmapped text columns are cleaned too.
 
-    Decimal measures are kept as decimals so that sums over them stay exact.
+    Decimal measures are kept as decimals so that sums over them stay exact. Text
+    dates, measures and flags are stripped of edge white space in a first projection
+    that the parsers then read, so the strip runs once per value rather than once
+    per grammar branch.
     """
+    parsed_text = [
+        n for n in df.columns
+        if n in ("retail_week_start", "units", "net_sales", "promo_flag")
+        and isinstance(df.schema[n].dataType, T.StringType)
+    ]
+    staged = df.select(
+        *df.columns,
+        *[F.when(F.col(n).isNotNull(), strip_space(n)).alias(f"__stripped_{n}") for n in parsed_text],
+    )
+    parsers = {
+        "retail_week_start": coerce_date,
+        "units": coerce_number,
+        "net_sales": coerce_number,
+        "promo_flag": coerce_flag,
+    }
     cols = []
     for name in df.columns:
-        if name in ("units", "net_sales") and isinstance(df.schema[name].dataType, T.DecimalType):
+        dtype = df.schema[name].dataType
+        if name in ("units", "net_sales") and isinstance(dtype, T.DecimalType):
             cols.append(F.col(name))
+        elif name in parsed_text:
+            cols.append(parsers[name](F.col(f"__stripped_{name}")).cast(CANONICAL_TYPES[name]).alias(name))
         elif name in CANONICAL or name == "fiscal_week":
             cols.append(_typed(df, name).cast(CANONICAL_TYPES[name]).alias(name))
-        elif (
-            clean_extra_text
-            and name not in LINEAGE
-            and isinstance(df.schema[name].dataType, T.StringType)
-        ):
+        elif clean_extra_text and name not in LINEAGE and isinstance(dtype, T.StringType):
             cols.append(clean_text(name).alias(name))
         else:
             cols.append(F.col(name))
-    return df.select(*cols)
+    return staged.select(*cols)
 
 
 def harmonize(df: DataFrame, provider: Provider) -> DataFrame:

@@ -30,6 +30,19 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base}/{name}.parquet")
 
 
+def ensure_parallelism(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer partitions than the cluster has task slots.
+
+    A small or single-row-group file scans as one or two tasks, leaving the
+    per-row cleaning on one core. Large inputs already have many more splits than
+    slots, so they are returned untouched and pay no shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def supported_rows(feed: DataFrame, path_col: str = "source_file") -> DataFrame:
     """Rows whose file has a supported suffix (``.csv``, ``.csv.gz``, ``.parquet``)."""
     return feed.filter(file_format(path_col).isNotNull())
@@ -42,7 +55,7 @@ def load_feed_table(feed: DataFrame, provider: str) -> DataFrame:
     ``__source`` (provider), ``__source_file`` (the delivered path, unchanged) and
     ``__row_order`` (delivery, then line).
     """
-    rows = supported_rows(feed)
+    rows = ensure_parallelism(supported_rows(feed))
     return rows.select(
         *[F.col(c) for c in feed.columns if c != "source_file"],
         F.lit(provider).alias("__source"),
