@@ -43,12 +43,25 @@ def bucket_totals(df: DataFrame, dims: tuple[str, ...] = DEFAULT_DIMS, within: s
     )
 
 
-def with_row_share(df: DataFrame, dims: tuple[str, ...] = DEFAULT_DIMS, within: str = WITHIN) -> DataFrame:
-    """Add ``avg_price_per_unit``, ``bucket_total_sales`` and each row's ``market_share``."""
+def with_row_share(
+    df: DataFrame,
+    dims: tuple[str, ...] = DEFAULT_DIMS,
+    within: str = WITHIN,
+    broadcast_max_rows: int | None = None,
+) -> DataFrame:
+    """Add ``avg_price_per_unit``, ``bucket_total_sales`` and each row's ``market_share``.
+
+    With ``broadcast_max_rows`` set (use it when ``df`` is materialized, so counting
+    is cheap), the totals are broadcast after a bounded count proves them small and
+    the detail rows are never shuffled; otherwise the join is left to the planner,
+    which shuffles both sides on the bucket and splits skewed buckets adaptively.
+    """
     if "net_sales" not in df.columns:
         return df
     bucket = bucket_columns(df, dims, within)
     totals = bucket_totals(df, dims, within).drop("rows")
+    if broadcast_max_rows is not None and totals.limit(broadcast_max_rows + 1).count() <= broadcast_max_rows:
+        totals = F.broadcast(totals)
     out = null_safe_join(df, totals, bucket, "left")
     return out.withColumn("avg_price_per_unit", unit_price()).withColumn(
         "market_share", ratio_when_positive("net_sales", "bucket_total_sales")

@@ -248,7 +248,7 @@ def write_outputs(stages: Stages, paths: RunPaths, materialize: bool = True) ->
     check_partition_column(stages.aggregate, spec.partition_col, "aggregate output")
     validated = cut_lineage(stages.validated) if materialize else stages.validated
     good, bad = split_valid(validated)
-    scored = with_row_share(good, spec.aggregate_dims)
+    scored = with_row_share(good, spec.aggregate_dims, broadcast_max_rows=spec.broadcast_max_rows if materialize else None)
     obs = {k: Observation(k) for k in ("curated", "aggregate", "rejected")}
     curated = select_curated(scored).observe(obs["curated"], F.count(F.lit(1)).alias("rows"))
     aggregate = aggregate_output(good, spec).observe(obs["aggregate"], F.count(F.lit(1)).alias("rows"))
