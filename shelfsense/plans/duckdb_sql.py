@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the run's queries return.
+"""Equivalent SQL (DuckDB dialect) stating what the run's queries return.
 
 The SQL reads the raw tables (``internal_feed``, ``circana_feed``, ``nielsen_feed``,
 ``product_master``, ``customer_master``, ``feed_files``) registered as views under

@@ -99,7 +99,7 @@ def supported_paths(spark: SparkSession, location: str | list[str]) -> dict[str,
 def read_csv_by_header(
     spark: SparkSession,
     paths: list[str],
-    max_columns: int = 256,
+    max_columns: int = 64,
     null_values: tuple[str, ...] = (),
 ) -> DataFrame:
     """Read CSV files as text, binding each value to its own file's header name.
