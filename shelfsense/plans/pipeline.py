@@ -236,7 +236,8 @@ class RunPaths:
 
 
 def write_outputs(stages: Stages, paths: RunPaths, materialize: bool = True) -> dict[str, int]:
-    """Write curated, aggregate and dead letters; returns the written row counts.
+    """Write curated, aggregate and dead letters; returns the written row counts and the
+    number of enriched rows the dedupe evicted (observed during the same jobs).
 
     Both partitioned outputs are checked for the partition column before anything
     is written. The validated table feeds all three writes, so it is materialized
@@ -246,7 +247,12 @@ def write_outputs(stages: Stages, paths: RunPaths, materialize: bool = True) ->
     spec = stages.spec
     check_partition_column(stages.curated, spec.partition_col, "curated output")
     check_partition_column(stages.aggregate, spec.partition_col, "aggregate output")
-    validated = cut_lineage(stages.validated) if materialize else stages.validated
+    seen = {k: Observation(k) for k in ("enriched", "deduplicated")}
+    enriched = stages.enriched.observe(seen["enriched"], F.count(F.lit(1)).alias("rows"))
+    validated = with_validation(dedupe(enriched, spec.dedupe_keys), spec.required_fields).observe(
+        seen["deduplicated"], F.count(F.lit(1)).alias("rows")
+    )
+    validated = cut_lineage(validated) if materialize else validated
     good, bad = split_valid(validated)
     scored = with_row_share(good, spec.aggregate_dims, broadcast_max_rows=spec.broadcast_max_rows if materialize else None)
     obs = {k: Observation(k) for k in ("curated", "aggregate", "rejected")}
@@ -257,8 +263,12 @@ def write_outputs(stages: Stages, paths: RunPaths, materialize: bool = True) ->
     write_partitioned(aggregate, paths.aggregate_prefix, spec.partition_col, spec.compression, spec.write_mode)
     write_dead_letters(rejected, paths.badrows_prefix, paths.run_date)
     counts = {k: o.get["rows"] for k, o in obs.items()}
-    log.info("Done. curated=%d, aggregated=%d, bad=%d", counts["curated"], counts["aggregate"], counts["rejected"])
-    return counts
+    evicted = seen["enriched"].get["rows"] - seen["deduplicated"].get["rows"]
+    log.info(
+        "Done. curated=%d, aggregated=%d, bad=%d, evicted by dedupe=%d",
+        counts["curated"], counts["aggregate"], counts["rejected"], evicted,
+    )
+    return {**counts, "evicted": evicted}
 
 
 @dataclass

@@ -82,7 +82,7 @@ def curated_schema(spark, out):
 def test_golden_run(spark, landing, tmp_dir):
     out = f"{tmp_dir}/out"
     counts = run(spark, job(landing, out))
-    assert counts == {"curated": 5, "aggregate": 4, "rejected": 3}
+    assert counts == {"curated": 5, "aggregate": 4, "rejected": 3, "evicted": 3}
 
     curated = spark.read.option("basePath", f"{out}/curated").parquet(f"{out}/curated")
     rows = {(r.upc, os.path.basename(r["__source_file"]), str(r.fiscal_week)): r for r in curated.collect()}
