@@ -25,7 +25,7 @@ PROVIDER_LABELS = tuple(PROVIDERS)
 
 
 def _curated(spark: SparkSession, base: str) -> DataFrame:
-    return tables.stages(spark, base).curated
+    return tables.stages(spark, base).materialized().curated
 
 
 def brand_share_change_wow(spark: SparkSession, base: str) -> DataFrame:
@@ -136,7 +136,7 @@ def double_loaded_deliveries(spark: SparkSession, base: str) -> DataFrame:
 
 
 def curated_aggregate_reconcile(spark: SparkSession, base: str) -> DataFrame:
-    st = tables.stages(spark, base)
+    st = tables.stages(spark, base).materialized()
     return an.reconcile(st.curated, st.aggregate)
 
 

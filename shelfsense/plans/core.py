@@ -221,8 +221,8 @@ def curated_sales(spark: SparkSession, base: str) -> DataFrame:
 
 
 def curated_rows(spark: SparkSession, base: str, spec: RunSpec = RunSpec()) -> DataFrame:
-    """The curated rows of a run, planned lazily (nothing written)."""
-    return tables.stages(spark, base, spec).curated
+    """The curated rows of a run (validated rows materialized once, outputs not written)."""
+    return tables.stages(spark, base, spec).materialized().curated
 
 
 def weekly_brand_share(spark: SparkSession, base: str) -> DataFrame:

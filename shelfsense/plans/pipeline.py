@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -99,6 +99,21 @@ class Stages:
     def curated(self) -> DataFrame:
         return select_curated(self.scored)
 
+    def materialized(self) -> "Stages":
+        """These stages with the validated table written once to the checkpoint folder.
+
+        Row shares join each row to its bucket total, and both sides come from the
+        validated rows; planned lazily, Spark computes that lineage once per side
+        (the two sides prune different columns, so no shuffle is reused). Reading
+        both from one materialized table halves the work, survives executor loss
+        without replaying the dedupe, and makes counting the totals cheap enough to
+        broadcast them when they are provably small.
+        """
+        validated = cut_lineage(self.validated)
+        good, bad = split_valid(validated)
+        scored = with_row_share(good, self.spec.aggregate_dims, broadcast_max_rows=self.spec.broadcast_max_rows)
+        return replace(self, validated=validated, good=good, bad=bad, scored=scored)
+
     @property
     def aggregate(self) -> DataFrame:
         return aggregate_output(self.good, self.spec)
