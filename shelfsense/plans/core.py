@@ -34,7 +34,7 @@ from shelfsense.plans.pipeline import (
     count_stages,
     write_outputs,
 )
-from shelfsense.session import work_dir
+from shelfsense.session import cut_lineage, work_dir
 from shelfsense.sources.sinks import read_partitioned, write_partitioned
 from shelfsense.sources.tables import PROVIDERS as PROVIDER_NAMES
 
@@ -276,9 +276,12 @@ def feed_file_listing(spark: SparkSession, base: str) -> DataFrame:
 def evicted_rows(spark: SparkSession, base: str) -> DataFrame:
     """Enriched rows that lost the dedupe, with loser and winner validity."""
     st = tables.stages(spark, base)
+    # Both sides of the multiset difference come from the enriched rows: materialize them once.
+    enriched = cut_lineage(st.enriched)
+    validated = with_validation(dedupe(enriched, st.spec.dedupe_keys), st.spec.required_fields)
     ident = [*KEY, "__row_order", "__pm_order", "__cm_order", "delivery_id", "line_no", "units", "valid"]
-    losers = evicted(with_validation(st.enriched), st.validated, ident)
-    winners = st.validated.select(*KEY, F.col("valid").alias("winner_valid"))
+    losers = evicted(with_validation(enriched, st.spec.required_fields), validated, ident)
+    winners = validated.select(*KEY, F.col("valid").alias("winner_valid"))
     return null_safe_join(losers, winners, KEY, "left").select(
         *KEY, "delivery_id", "line_no", "units", F.col("valid").alias("loser_valid"), "winner_valid"
     )
