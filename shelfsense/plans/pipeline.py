@@ -216,25 +216,32 @@ class RunCounts:
 
 
 def count_stages(stages: Stages) -> RunCounts:
-    """Row counts of a run, each as one aggregate job (no data reaches the driver)."""
+    """Row counts of a run, each an aggregate job (no data reaches the driver).
+
+    The enriched rows are materialized once, so the later counts do not replay the
+    harmonization and master joins.
+    """
+    spec = stages.spec
     loaded = stages.loaded.agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("__source_file").alias("files")
     ).collect()[0]
-    enriched = stages.enriched.count()
-    v = stages.validated.agg(
+    enriched = cut_lineage(stages.enriched)
+    validated = with_validation(dedupe(enriched, spec.dedupe_keys), spec.required_fields)
+    v = validated.agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum(F.col("valid").cast("int")).alias("good"),
     ).collect()[0]
+    enriched_rows = enriched.count()
     deduplicated = v["rows"]
     good = v["good"] or 0
     return RunCounts(
         files_loaded=loaded["files"],
         rows_loaded=loaded["rows"],
-        rows_enriched=enriched,
+        rows_enriched=enriched_rows,
         rows_deduplicated=deduplicated,
-        rows_evicted=enriched - deduplicated,
+        rows_evicted=enriched_rows - deduplicated,
         rows_curated=good,
-        rows_aggregate=stages.aggregate.count(),
+        rows_aggregate=aggregate_output(split_valid(validated)[0], spec).count(),
         rows_rejected=deduplicated - good,
     )
 
