@@ -46,14 +46,6 @@ def is_compressed(path: Column | str) -> Column:
     return p.endswith(".csv.gz")
 
 
-def python_file_format(path: str) -> str | None:
-    low = path.lower()
-    for suffix, fmt in SUFFIX_FORMATS:
-        if low.endswith(suffix):
-            return fmt
-    return None
-
-
 def list_files(spark: SparkSession, location: str | list[str]) -> DataFrame:
     """List files under a path or glob as ``path, size_bytes, modified_at``.
 
