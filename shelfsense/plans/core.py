@@ -35,7 +35,7 @@ from shelfsense.plans.pipeline import (
     write_outputs,
 )
 from shelfsense.session import cut_lineage, work_dir
-from shelfsense.sources.sinks import read_partitioned, write_partitioned
+from shelfsense.sources.sinks import read_partitioned, write_dead_letters, write_partitioned
 from shelfsense.sources.tables import PROVIDERS as PROVIDER_NAMES
 
 KEY = list(DEDUPE_KEYS)
@@ -239,7 +239,12 @@ REJECTED_COLUMNS = (
 
 
 def rejected_rows(spark: SparkSession, base: str) -> DataFrame:
-    return tables.stages(spark, base).rejected.select(*REJECTED_COLUMNS)
+    """The run's dead letters, written as JSON Lines (explicit nulls) under
+    ``bad-<run date>/`` and read back with their typed schema."""
+    rejected = tables.stages(spark, base).rejected.select(*REJECTED_COLUMNS)
+    prefix = f"{work_dir(spark, 'dead-letters')}/badrows"
+    path = write_dead_letters(rejected, prefix)
+    return spark.read.schema(rejected.schema).json(path).select(*REJECTED_COLUMNS)
 
 
 def bucket_totals(spark: SparkSession, base: str) -> DataFrame:
