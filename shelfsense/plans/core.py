@@ -226,8 +226,12 @@ def curated_rows(spark: SparkSession, base: str, spec: RunSpec = RunSpec()) -> D
 
 
 def weekly_brand_share(spark: SparkSession, base: str) -> DataFrame:
-    """The run's aggregate: weekly brand share within retailer, channel and region."""
-    return tables.stages(spark, base).aggregate
+    """The run's aggregate, weekly brand share within retailer, channel and region,
+    written under ``<prefix>_agg/fiscal_week=<label>/`` and read back."""
+    aggregate = tables.stages(spark, base).aggregate
+    prefix = f"{work_dir(spark, 'weekly-share')}/curated_agg"
+    write_partitioned(aggregate, prefix, "fiscal_week", "snappy", "overwrite_partitions")
+    return read_partitioned(spark, prefix, aggregate.schema)
 
 
 REJECTED_COLUMNS = (

@@ -24,7 +24,7 @@ def test_dedupe_limits_each_key_before_the_shuffle(spark, small):
 
 
 def test_aggregate_windows_run_on_aggregated_rows(spark, small):
-    text = plan(core.weekly_brand_share(spark, small))
+    text = plan(tables.stages(spark, small).aggregate)
     window_at = text.find("Window [")
     assert window_at >= 0
     assert "HashAggregate" in text[window_at:], "the share window must sit above the rollup"
