@@ -1,0 +1,14 @@
+"""Intermediate tables in the shared folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from shelfsense.session import work_dir
+
+
+def stored(table: DataFrame, name: str) -> DataFrame:
+    """``table``, written once as Parquet to the shared folder and read from there."""
+    path = work_dir(table.sparkSession, name)
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
