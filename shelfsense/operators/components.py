@@ -27,8 +27,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     smaller = F.least("src", "dst")
     larger = F.greatest("src", "dst")
-    links = cut_lineage(edges.filter("src != dst").select(larger.alias("src"), smaller.alias("dst")).distinct())
-    nodes = edges.select(F.col("src").alias("id")).union(edges.select("dst")).filter("id is not null").distinct()
+    edges = cut_lineage(edges.filter("src is not null and dst is not null").select(larger.alias("src"), smaller.alias("dst")).distinct())
+    links = edges.filter("src != dst")
+    nodes = edges.select(F.col("src").alias("id")).union(edges.select("dst")).distinct()
     state = None
     while True:
         both = links.select(F.col("src").alias("node"), F.col("dst").alias("other")).union(links.select("dst", "src"))
