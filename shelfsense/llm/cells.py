@@ -28,18 +28,25 @@ def candidate_cells(keys: DataFrame) -> DataFrame:
         "component", "cell")
 
 
-def links_in_cells(items: DataFrame, link: Callable[[list], list[tuple[int, int]]], block_rows: int = 10_000) -> DataFrame:
-    """Links (``src``, ``dst``) between the ids of ``items`` (``cell``, ``id``, ``value``).
+def in_blocks(cells: DataFrame, block_rows: int = 10_000) -> DataFrame:
+    """``cells`` (``cell``, ``id`` and more) plus ``a`` and ``b``, the blocks that are compared.
 
-    ``link`` gets the values of one cell, or of two blocks of it, and returns pairs of
-    positions that connect all similar values among them.
+    A cell of one block keeps its rows. In a larger one, each row goes to every pair of its
+    own block with another, so that any two ids meet.
     """
-    sizes = items.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / block_rows).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    sizes = cells.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / block_rows).cast("int").alias("blocks"))
     others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: (b != F.col("own")) | (F.col("blocks") == 1))
-    met = items.join(sizes, "cell").withColumn("own", own).select("cell", "id", "value", "own", F.explode(others).alias("other"))
-    met = met.select("cell", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"), "id", "value")
+    met = cells.join(sizes, "cell").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    met = met.withColumn("other", F.explode(others))
+    return met.select(*cells.columns, F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))
 
+
+def links_in_cells(items: DataFrame, link: Callable[[list], list[tuple[int, int]]]) -> DataFrame:
+    """Links (``src``, ``dst``) between the ids of ``items`` (``cell``, ``a``, ``b``, ``id``, ``value``).
+
+    ``link`` gets the values that meet and returns pairs of positions that connect all
+    similar values among them.
+    """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, ids, values = None, [], []
 
@@ -57,4 +64,5 @@ def links_in_cells(items: DataFrame, link: Callable[[list], list[tuple[int, int]
                 values.append(value)
         yield found()
 
-    return met.repartition("cell", "a", "b").sortWithinPartitions("cell", "a", "b", "id").mapInArrow(compare, "src long, dst long")
+    items = items.select("cell", "a", "b", "id", "value")
+    return items.repartition("cell", "a", "b").sortWithinPartitions("cell", "a", "b", "id").mapInArrow(compare, "src long, dst long")
