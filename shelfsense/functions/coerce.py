@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfsense.functions.text import _col, strip_space
 
 # Date layouts accepted for a retail week start, in the order they are tried.
-_ISO_DATE = r"^\d{4}-\d{2}-\d{2}([ T]\d{1,2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?$"
+_ISO_DATE = r"^\d{4}-\d{2}-\d{2}([ T]([01]?\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d{1,9})?)?)?$"
 _US_DATE = r"^\d{1,2}/\d{1,2}/\d{4}$"
 _COMPACT_DATE = r"^\d{8}$"
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfsense.functions.metrics import unit_price
 from shelfsense.operators import analytics as an
 from shelfsense.operators import deliveries as dl
 from shelfsense.operators import matching as mt
@@ -16,7 +17,7 @@ from shelfsense.operators import sketches as sk
 from shelfsense.operators.harmonize import CANONICAL
 from shelfsense.operators.masters import CUSTOMER_FILL, PRODUCT_FILL
 from shelfsense.plans import tables
-from shelfsense.plans.pipeline import RunPaths, RunSpec, write_outputs
+from shelfsense.plans.pipeline import RunPaths, RunSpec, select_curated, write_outputs
 from shelfsense.session import work_dir
 from shelfsense.sources.sinks import read_partitioned
 from shelfsense.sources.tables import PROVIDERS, load_feed_table
@@ -25,7 +26,8 @@ PROVIDER_LABELS = tuple(PROVIDERS)
 
 
 def _curated(spark: SparkSession, base: str) -> DataFrame:
-    return tables.stages(spark, base).materialized().curated
+    """Valid rows with their unit price; no analysis reads the row share, so none is computed."""
+    return select_curated(tables.stages(spark, base).good.withColumn("avg_price_per_unit", unit_price()))
 
 
 def brand_share_change_wow(spark: SparkSession, base: str) -> DataFrame:

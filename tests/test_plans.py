@@ -33,8 +33,8 @@ def test_aggregate_windows_run_on_aggregated_rows(spark, small):
 def test_scan_reads_only_needed_columns(spark, small):
     df = analytics.data_freshness(spark, small)
     text = df._jdf.queryExecution().executedPlan().toString()
-    assert "ReadSchema" in text or "FileScan" in text
-    feed_scans = [line for line in text.splitlines() if "internal_feed" in line and "ReadSchema" in line]
+    feed_scans = [line for line in text.splitlines() if "FileScan" in line and "week_start_date" in line]
+    assert feed_scans
     for line in feed_scans:
         assert "gtin_code" not in line, "unused columns must be pruned at the scan"
 
