@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfsense.operators.components import connected_components
@@ -28,19 +28,25 @@ def candidate_cells(keys: DataFrame) -> DataFrame:
         "component", "cell")
 
 
-def in_blocks(cells: DataFrame, block_rows: int = 10_000) -> DataFrame:
+def pair_blocks(cells: DataFrame, rows: Column, block_rows: int = 10_000) -> DataFrame:
     """``cells`` (``cell``, ``id`` and more) plus ``a`` and ``b``, the blocks that are compared.
 
-    A cell of one block keeps its rows. In a larger one, each row goes to every pair of its
-    own block with another, so that any two ids meet.
+    ``rows`` is the size of the row's cell. A cell of one block keeps its rows. In a larger
+    one, each row goes to every pair of its own block with another, so that any two ids meet.
     """
-    sizes = cells.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / block_rows).cast("int").alias("blocks"))
+    met = cells.withColumn("blocks", F.ceil(rows / block_rows).cast("int"))
+    met = met.withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
     others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: (b != F.col("own")) | (F.col("blocks") == 1))
-    met = cells.join(sizes, "cell").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
     met = met.withColumn("other", F.explode(others))
     return met.select(*cells.columns, F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))
 
 
+def in_blocks(cells: DataFrame) -> DataFrame:
+    """``pair_blocks`` of cells whose sizes are not known yet."""
+    sizes = cells.groupBy("cell").agg(F.count(F.lit(1)).alias("rows"))
+    return pair_blocks(cells.join(sizes, "cell"), F.col("rows")).drop("rows")
+
+
 def links_in_cells(items: DataFrame, link: Callable[[list], list[tuple[int, int]]]) -> DataFrame:
     """Links (``src``, ``dst``) between the ids of ``items`` (``cell``, ``a``, ``b``, ``id``, ``value``).
 
@@ -49,19 +55,26 @@ def links_in_cells(items: DataFrame, link: Callable[[list], list[tuple[int, int]
     """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, ids, values = None, [], []
+        src, dst = [], []
+
+        def compare_group() -> None:
+            for i, j in link(values) if len(ids) > 1 else []:
+                src.append(ids[i])
+                dst.append(ids[j])
 
         def found() -> pa.RecordBatch:
-            pairs = link(values) if len(ids) > 1 else []
-            columns = [[ids[i] for i, _ in pairs], [ids[j] for _, j in pairs]]
-            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["src", "dst"])
+            return pa.RecordBatch.from_arrays([pa.array(src, pa.int64()), pa.array(dst, pa.int64())], ["src", "dst"])
 
         for batch in batches:
             for cell, a, b, i, value in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if (cell, a, b) != group:
-                    yield found()
+                    compare_group()
                     group, ids, values = (cell, a, b), [], []
                 ids.append(i)
                 values.append(value)
+            yield found()
+            src, dst = [], []
+        compare_group()
         yield found()
 
     items = items.select("cell", "a", "b", "id", "value")
