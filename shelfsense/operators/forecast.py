@@ -89,3 +89,28 @@ def promo_lift(curated: DataFrame) -> DataFrame:
         (F.exp("mean_log_ratio") - 1).alias("unit_lift"),
     )
 
+
+def promo_lift_by_retailer(curated: DataFrame) -> DataFrame:
+    """Units lift of promotion per retailer and brand, over the weeks that can be compared.
+
+    A UPC's week is promoted when any of its rows is. Its baseline is the mean of the same
+    retailer's weeks of that UPC without promotion; promoted weeks of a UPC without such
+    weeks are left out, and so are rows with an unknown flag or without finite units.
+    """
+    item = ["retailer", "brand", "upc"]
+    finite = F.abs("units") < F.lit(float("inf"))  # false for NaN too, which Spark sorts last
+    weeks = curated.filter(F.col("promo_flag").isNotNull() & finite).groupBy(*item, "fiscal_week").agg(
+        F.sum("units").alias("units"), F.bool_or("promo_flag").alias("promoted"))
+    items = weeks.groupBy(*item).agg(
+        F.avg(F.when(~F.col("promoted"), F.col("units"))).alias("baseline"),
+        F.count_if("promoted").alias("upc_weeks"),
+        F.sum(F.when(F.col("promoted"), F.col("units"))).alias("promo_units"),
+    )
+    compared = items.filter(F.col("baseline").isNotNull() & (F.col("upc_weeks") > 0))
+    totals = compared.groupBy("retailer", "brand").agg(
+        F.sum("upc_weeks").alias("upc_weeks"),
+        F.sum("promo_units").alias("promo_units"),
+        F.sum(F.col("baseline") * F.col("upc_weeks")).alias("expected_units"),
+    )
+    lift = F.when(F.col("expected_units") != 0, F.col("promo_units") / F.col("expected_units") - 1)
+    return totals.withColumn("lift", lift)

@@ -244,3 +244,10 @@ def promo_lift_estimate(spark: SparkSession, base: str) -> DataFrame:
     from shelfsense.operators.forecast import promo_lift
 
     return promo_lift(_curated(spark, base))
+
+
+def promo_lift_by_retailer(spark: SparkSession, base: str) -> DataFrame:
+    """Units lift of promotion per retailer and brand, with the number of UPC-weeks behind it."""
+    from shelfsense.operators import forecast
+
+    return forecast.promo_lift_by_retailer(_curated(spark, base))

@@ -322,6 +322,12 @@ def brand_share_within_category(spark: SparkSession, base: str) -> DataFrame:
     return _share_with_extra(spark, base, "category", ("retailer", "channel", "region", "category", "brand"))
 
 
+def banner_share(spark: SparkSession, base: str) -> DataFrame:
+    """Weekly brand share within banner, channel and region; retailers under one banner are added together."""
+    return tables.stages(spark, base, RunSpec(aggregate_dims=("banner", "channel", "region", "brand"))).aggregate.select(
+        *["banner" if c == "retailer" else c for c in SHARE_COLUMNS])
+
+
 def sink_partitioned_parquet(spark: SparkSession, base: str) -> DataFrame:
     """Write curated rows partitioned by fiscal week (snappy), read back rows per partition."""
     curated = curated_rows(spark, base)

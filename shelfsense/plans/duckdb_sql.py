@@ -220,6 +220,18 @@ PROVIDER_BRAND_SHARE = _with(
 BRAND_SHARE_WITHIN_CATEGORY = _with(
     f"SELECT {_SHARE_COLS}, category FROM ({_share(['retailer', 'channel', 'region', 'category', 'brand'])})"
 )
+BANNER_SHARE = _with(
+    f"SELECT {_SHARE_COLS.replace('retailer', 'banner')} FROM ({_share(['banner', 'channel', 'region', 'brand'])})"
+)
+PROMO_LIFT_BY_RETAILER = _with("""
+SELECT retailer, brand, count(*) AS upc_weeks, sum(units) AS promo_units, sum(baseline) AS expected_units,
+       CASE WHEN sum(baseline) <> 0 THEN sum(units) / sum(baseline) - 1 END AS lift
+FROM (
+  SELECT *, avg(CASE WHEN NOT promoted THEN units END) OVER (PARTITION BY retailer, brand, upc) AS baseline
+  FROM (
+    SELECT retailer, brand, upc, fiscal_week, sum(units) AS units, bool_or(promo_flag) AS promoted
+    FROM curated WHERE promo_flag IS NOT NULL AND isfinite(units) GROUP BY ALL))
+WHERE promoted AND baseline IS NOT NULL GROUP BY ALL""")
 REJECTED_ROWS = _with("""
 SELECT fiscal_week, retail_week_start, upc, gtin, retailer, banner, region, channel, category, segment, brand,
        packsize, units, net_sales, promo_flag, __source, __source_file, delivery_id, line_no, sales_org,
@@ -295,5 +307,7 @@ QUERY_SQL = {
     "promo_split_share": PROMO_SPLIT_SHARE,
     "provider_brand_share": PROVIDER_BRAND_SHARE,
     "brand_share_within_category": BRAND_SHARE_WITHIN_CATEGORY,
+    "banner_share": BANNER_SHARE,
+    "promo_lift_by_retailer": PROMO_LIFT_BY_RETAILER,
     "sink_partitioned_parquet": SINK_PARTITIONED_PARQUET,
 }

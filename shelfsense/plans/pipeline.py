@@ -287,8 +287,8 @@ def write_outputs(stages: Stages, paths: RunPaths, materialize: bool = True) ->
     counts = {k: o.get["rows"] for k, o in obs.items()}
     evicted = seen["enriched"].get["rows"] - seen["deduplicated"].get["rows"]
     log.info(
-        "Done. curated=%d, aggregated=%d, bad=%d, evicted by dedupe=%d",
-        counts["curated"], counts["aggregate"], counts["rejected"], evicted,
+        "%s holds %d curated rows; %d weekly shares and %d rejected rows were written beside it",
+        paths.output_prefix, counts["curated"], counts["aggregate"], counts["rejected"],
     )
     return {**counts, "evicted": evicted}
 

@@ -5,16 +5,16 @@ aborted transfers and documents. Only ``.csv``, ``.csv.gz`` and ``.parquet`` (su
 case ignored) are read; everything else is skipped with a warning.
 
 CSV files are read with every column as text and bound **by header name**, not by
-position, so files whose columns are reordered, added or missing still line up. Each
-file is read headerless into a wide string row, its first line is recognised as the
-header, and every value is looked up by the header's column name. A Spark job gathers
-the distinct header names first (the plan needs them), so CSV input is scanned twice;
-no file is opened on the driver.
+position, so files whose columns are reordered, added or missing still line up. A Spark
+job finds each file's header first; files with equal headers are then read together. Quoted
+values may hold line breaks, so a CSV file is never split between tasks.
 """
 
 from __future__ import annotations
 
+import csv
 import logging
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,7 +80,7 @@ def supported_paths(spark: SparkSession, location: str | list[str]) -> dict[str,
     groups: dict[str, list[str]] = {"csv": [], "parquet": []}
     for row in listed.collect():
         if row.format is None:
-            log.warning("Skipping unsupported file type: %s", row.path)
+            log.warning("Not read, neither CSV nor Parquet: %s", row.path)
         else:
             groups[row.format].append(row.path)
     for paths in groups.values():
@@ -88,68 +88,51 @@ def supported_paths(spark: SparkSession, location: str | list[str]) -> dict[str,
     return groups
 
 
-def read_csv_by_header(
-    spark: SparkSession,
-    paths: list[str],
-    max_columns: int = 64,
-    null_values: tuple[str, ...] = (),
-) -> DataFrame:
+def files_by_header(spark: SparkSession, paths: list[str]) -> dict[str, list[str]]:
+    """Paths of the CSV files under each distinct header line; files without a line are left out."""
+    lines = spark.read.text(paths).filter(F.trim("value") != "").select(
+        "value",
+        F.col("_metadata.file_path").alias("path"),
+        F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("at"),
+    )
+    first = lines.groupBy("path").agg(F.min_by("value", "at").alias("header"))
+    groups = first.groupBy("header").agg(F.sort_array(F.collect_list("path")).alias("paths")).collect()
+    # Spark reports paths as URIs and reads them as plain text.
+    return {g.header: [unquote(p) for p in g.paths] for g in sorted(groups, key=lambda g: g.paths)}
+
+
+def read_csv_by_header(spark: SparkSession, paths: list[str], null_values: tuple[str, ...] = ()) -> DataFrame:
     """Read CSV files as text, binding each value to its own file's header name.
 
-    Returns one string column per distinct header name (union over files, sorted by
-    name), plus ``__source_file`` and ``__row_order``. Texts listed in
-    ``null_values`` become null; by default only truly empty cells do, because a value
-    such as ``NA`` can be a legitimate region.
+    Returns one string column per distinct header name, plus ``__source_file`` and
+    ``__row_order``. Of columns with one name the first counts; columns without a name are
+    left out. Texts listed in ``null_values`` become null; by default only truly empty
+    cells do, because a value such as ``NA`` can be a legitimate region. Values may hold
+    line breaks, which read as ``\\n`` also where the file uses ``\\r\\n``; header names may not.
     """
-    wide = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(max_columns)])
-    raw = (
-        spark.read.option("header", "false")
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .schema(wide)
-        .csv(paths)
-        .select(
-            F.col("_metadata.file_path").alias("__file"),
-            F.col("_metadata.file_block_start").alias("__block"),
-            F.monotonically_increasing_id().alias("__pos"),
-            F.array(*[F.col(f"c{i}") for i in range(max_columns)]).alias("__values"),
+    def named(position: int, name: str) -> Column:
+        value = F.col(f"c{position}")
+        return (F.when(~value.isin(*null_values), value) if null_values else value).alias(name)
+
+    frames = []
+    for header, files in files_by_header(spark, paths).items():
+        names = next(csv.reader([header.removeprefix("\ufeff")]))
+        rows = (
+            spark.read.option("header", "true")
+            .option("multiLine", "true")
+            .option("escape", '"')
+            .schema(T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(len(names))]))
+            .csv(files)
         )
-    )
-    # The header is the first line of block 0 of each file: one small row per file.
-    headers = (
-        raw.filter(F.col("__block") == 0)
-        .groupBy("__file")
-        .agg(F.min_by(F.struct("__pos", "__values"), F.col("__pos")).alias("h"))
-        .select("__file", F.col("h.__pos").alias("__header_pos"), F.col("h.__values").alias("__header"))
-    )
-    names: list[str] = []
-    for row in headers.select(F.explode("__header").alias("name")).distinct().collect():
-        if row.name is not None and row.name not in names:
-            names.append(row.name)
-    if any(
-        r.n for r in headers.select(
-            F.sum(F.element_at("__header", max_columns).isNotNull().cast("int")).alias("n")
-        ).collect()
-    ):
-        raise ValueError(f"a CSV header has {max_columns} or more columns; raise max_columns")
-    names.sort()
-    rows = raw.join(F.broadcast(headers), "__file").filter(
-        (F.col("__block") != 0) | (F.col("__pos") != F.col("__header_pos"))
-    )
-    cols = []
-    for name in names:
-        idx = F.array_position(F.col("__header"), name)
-        val = F.when(idx > 0, F.element_at(F.col("__values"), idx.cast("int")))
-        if null_values:
-            val = F.when(~val.isin(*null_values), val)
-        cols.append(val.alias(name))
-    return rows.select(
-        *cols,
-        F.col("__file").alias("__source_file"),
-        F.struct(F.col("__block").alias("block"), F.col("__pos").alias("pos"))
-        .cast(ORDER_TYPE)
-        .alias("__row_order"),
-    )
+        order = F.struct(F.lit(0).alias("block"), F.monotonically_increasing_id().alias("pos")).cast(ORDER_TYPE)
+        frames.append(rows.select(
+            *[named(i, name) for i, name in enumerate(names) if name and names.index(name) == i],
+            F.col("_metadata.file_path").alias("__source_file"),
+            order.alias("__row_order"),
+        ))
+    if not frames:
+        return spark.createDataFrame([], "__source_file string, __row_order struct<block:bigint,pos:bigint>")
+    return union_by_name(frames)
 
 
 def read_parquet_files(spark: SparkSession, paths: list[str]) -> DataFrame:
