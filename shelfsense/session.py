@@ -42,3 +42,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the shared checkpoint folder so recovery does not replay its plan."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(table: DataFrame, name: str) -> DataFrame:
+    """``table``, written once as Parquet to the shared folder and read from there.
+
+    Unlike a checkpoint it is compressed, small parts are read together, and the planner
+    knows its size.
+    """
+    path = work_dir(table.sparkSession, name)
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
