@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfsense.llm import decontamination, language_model, line_cleaning, line_dedup, mixing, privacy, quality, shingle_join, warc
 from shelfsense.llm.alignment import common_length
+from shelfsense.llm.word_hashes import word_hashes
 
 RNG = random.Random(3)
 WORDS = ["".join(RNG.choice("abcdefghij") for _ in range(RNG.randint(2, 9))) for _ in range(3000)]
@@ -92,6 +93,27 @@ def test_similar_lines_keep_their_first_occurrence(spark):
     assert rows == {0: texts[0], 1: texts[1].split("\n")[1], 3: "short line", 4: "short line", 5: None, 6: ""}
 
 
+def test_lines_are_hashed_like_word_by_word():
+    texts = ["A-b 12\n\nlong " + prose(600), "", "  x\n", "É é. " * 9, "a b 99\nb a 99"]
+    of, number, digest, prints = line_dedup.hashed_lines(texts, 1)
+    plain = [(i, k, line_dedup.normalised(x).split()) for i, t in enumerate(texts) for k, x in enumerate(t.split("\n"))]
+    plain = [p for p in plain if p[2]]
+    assert [(i, k) for i, k, _ in plain] == list(zip(of.tolist(), number.tolist()))
+    assert digest[0] == digest[4] != digest[5]
+    for (_, _, words), found in zip(plain, prints.tolist()):
+        hashes = [word_hashes(w)[0].tobytes() for w in words]
+        ones = [sum(h[i // 8] >> (7 - i % 8) & 1 for h in hashes) for i in range(64)]
+        bits = int("".join(str(int(2 * n > len(words))) for n in ones), 2)
+        assert found == int.from_bytes(bits.to_bytes(8, "big"), "little")
+
+
+def test_repeated_lines_leave_other_columns_alone(spark):
+    line = prose(30)
+    docs = spark.createDataFrame([(1, line, "a", 1), (2, f"{line}\nrest", "b", 2)], "doc_id long, text string, repeats string, of int")
+    rows = line_dedup.drop_repeated_lines(docs).orderBy("doc_id").collect()
+    assert [tuple(r) for r in rows] == [(1, line, "a", 1), (2, "rest", "b", 2)]
+
+
 def test_shingle_groups_match_brute_force(spark):
     base = [prose(RNG.choice([3, 12, 80, 300])) for _ in range(60)]
     texts = list(base) + [None, "", "one", "ONE"]
