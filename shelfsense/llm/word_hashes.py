@@ -35,7 +35,7 @@ def word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     return hash_runs(CODES[chars[starts[0] :]], starts - starts[0]), starts
 
 
-def text_blocks(texts: pa.Array, chars: int = 1_000_000) -> Iterator[tuple[int, list[str]]]:
+def text_blocks(texts: pa.Array, chars: int = 200_000) -> Iterator[tuple[int, list[str]]]:
     """The texts (null: empty) in lists of about ``chars`` characters, each with its first position."""
     begin, size, block = 0, 0, []
     for text in texts:
