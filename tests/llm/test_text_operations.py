@@ -93,6 +93,22 @@ def test_similar_lines_keep_their_first_occurrence(spark):
     assert rows == {0: texts[0], 1: texts[1].split("\n")[1], 3: "short line", 4: "short line", 5: None, 6: ""}
 
 
+def test_lines_with_changed_words_are_found_like_by_brute_force(spark):
+    rng = random.Random(11)
+    lines = []
+    for i in range(300):  # made-up lines, each followed by a copy with one or two other words
+        words = prose(rng.choice([6, 8, 10, 15, 30]), rng).split()
+        copy = list(words)
+        for k in rng.sample(range(len(words)), 1 + i % 2):
+            copy[k] = rng.choice(WORDS)
+        lines += [" ".join(words), " ".join(copy)]
+    plain = [" ".join(line_dedup.normalised(x).decode().split()) for x in lines]
+    similar = {i for i in range(1, len(lines), 2) if 2 * common_length(plain[i - 1], plain[i]) >= 0.8 * (len(plain[i - 1]) + len(plain[i]))}
+    found = {r.doc_id for r in line_dedup.repeated_lines(table(spark, lines)).collect()}
+    assert len(similar) > 200 and found <= similar
+    assert len(found) >= 0.97 * len(similar)
+
+
 def test_lines_are_hashed_like_word_by_word():
     texts = ["A-b 12\n\nlong " + prose(600), "", "  x\n", "É é. " * 9, "a b 99\nb a 99"]
     of, number, digest, prints = line_dedup.hashed_lines(texts, 1)
