@@ -167,6 +167,13 @@ def test_reworded_items_are_found_and_clean_documents_left_alone(spark):
     assert decontamination.without_leaks(table(spark, texts), items).count() == len(texts) - 2
 
 
+def test_long_items_are_found(spark):
+    item = prose(400)
+    texts = [f"{prose(50)} {item} {prose(90)}", *[prose(500) for _ in range(20)]]
+    items = spark.createDataFrame([(1, item), (2, prose(30))], "item_id long, text string")
+    assert [(r.doc_id, r.item_id, r.common) for r in decontamination.find_leaks(table(spark, texts), items).collect()] == [(0, 1, 1.0)]
+
+
 def test_archives_give_back_every_page(spark, tmp_dir):
     pages = [(1, "http://a/\r\nx", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "u", None), (-4, "v", ""), (9, "w", "z" * 5000)]
     source = spark.createDataFrame(pages, "page_id long, url string, html string")
