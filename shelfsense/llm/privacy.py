@@ -6,7 +6,8 @@ appears still tells whose it was. So the corpus is asked how much each nearby wo
 With N words in all, n(t) uses of term t, m(e) words near entity e and n(e,t) uses of t
 near e, the term tells log2(N * n(e,t) / (m(e) * n(t))) bits about the entity, out of the
 log2(N / m(e)) bits that identify it. Terms that tell nearly all of it are removed; those
-that tell much are replaced by a general word. Evidence must come from several different
+that tell much are replaced by a general word, wherever they stand in a text that mentions
+the entity. Evidence must come from several different
 contexts, so that copies of one text prove nothing.
 
 Null texts hold no personal data. Repeated rows get equal results.
@@ -101,11 +102,25 @@ def revealing_terms(mentions: DataFrame, texts: DataFrame, min_contexts: int, ge
     return candidates.join(counts, "term").join(around, entity).select(*entity, "term", action.alias("action")).filter("action is not null")
 
 
+def places_of_terms(text: Column, terms: Column, spans: Column) -> Column:
+    """Spans of all uses of ``terms`` (``term``, ``action``) in ``text`` outside of ``spans``."""
+    # The capital I with a dot becomes two characters in lower case.
+    either = F.regexp_replace(F.array_join(F.array_distinct(terms["term"]), "|"), "i\u0307", "\u0130")
+    pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?iu:"), either, F.lit(r")(?![\p{L}\p{N}])"))
+    free = F.filter(matches(text, pattern), lambda m: ~F.exists(spans, lambda o: (m["start"] < o["end"]) & (o["start"] < m["end"])))
+
+    def of_term(m: Column) -> Column:
+        return F.transform(F.filter(terms, lambda t: t["term"] == F.lower(m["value"])), lambda t: F.struct(
+            m["start"].alias("start"), F.lit(len(PATTERNS)).alias("rank"), t["action"].alias("kind"), m["end"].alias("end"), t["term"].alias("value")))
+
+    return F.flatten(F.transform(free, of_term))
+
+
 def find_personal_data(
     docs: DataFrame, *, reach: int = 100, min_contexts: int = 3, general_at: float = 0.85, remove_at: float = 0.95,
 ) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``text_hash``, ``spans`` (personal data) and
-    ``revealing`` (terms near it that reveal it, with kind ``general`` or ``removed``).
+    ``revealing`` (all uses of terms that reveal it, with kind ``general`` or ``removed``).
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     spans = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text", personal_spans(F.col("text")).alias("spans"))
@@ -120,10 +135,12 @@ def find_personal_data(
     mentions = found.select(*row, F.inline("mentions")).select(*row, "kind", "value", "context", F.inline("terms"))
     mentions = mentions.dropDuplicates([*row, "kind", "value", "start"])
     revealing = revealing_terms(mentions, docs, min_contexts, general_at, remove_at)
-    span = F.struct(F.col("start"), F.lit(len(PATTERNS)).alias("rank"), F.col("action").alias("kind"), F.col("end"), F.col("term").alias("value"))
-    extra = mentions.join(revealing, ["kind", "value", "term"]).groupBy(
-        F.col("doc_id").alias("of"), F.col("text_hash").alias("of_hash")).agg(F.collect_set(span).alias("revealing"))
+    entities = found.select(*row, "spans", F.explode("spans").alias("s")).select(*row, "spans", "s.kind", "s.value")
+    told = entities.join(revealing, ["kind", "value"]).groupBy(F.col("doc_id").alias("of"), F.col("text_hash").alias("of_hash")).agg(
+        F.first("spans").alias("known"), F.collect_set(F.struct("term", "action")).alias("terms"))
     same = F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("text_hash") == F.col("of_hash"))
+    texts = docs.withColumn("text_hash", F.xxhash64("text")).join(told, same).dropDuplicates(["of", "of_hash"])
+    extra = texts.select("of", "of_hash", places_of_terms(F.col("text"), F.col("terms"), F.col("known")).alias("revealing"))
     return found.join(extra, same, "left").select(*row, "spans", F.coalesce("revealing", F.array().cast(SPAN)).alias("revealing"))
 
 

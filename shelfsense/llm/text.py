@@ -32,7 +32,7 @@ def total(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0).cast("long"), lambda a, x: a + x)
 
 
-def matches(text: Column, pattern: str) -> Column:
+def matches(text: Column, pattern: str | Column) -> Column:
     """Every non-overlapping match as ``array<struct<start, end, value>>`` in code points.
 
     The pieces between matches and the matches themselves alternate, so each start is
@@ -52,6 +52,6 @@ def matches(text: Column, pattern: str) -> Column:
         return F.aggregate(pairs, zero, step, lambda acc: acc["spans"])
 
     return let(
-        F.struct(F.split(text, pattern).alias("gaps"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found")),
+        F.struct(F.split(text, F.lit(pattern)).alias("gaps"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found")),
         lambda s: located(s["gaps"], s["found"]),
     )

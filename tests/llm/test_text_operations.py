@@ -58,6 +58,17 @@ def test_terms_that_reveal_an_address_are_found(spark):
     assert len(clean) == len(texts) and not any("Zorbulon" in r.text or "@" in r.text for r in clean)
 
 
+def test_revealing_terms_go_wherever_they_stand(spark):
+    # Made-up name and address; the name stands near the address and far from it.
+    texts = [f"ZORBULON {prose(60)} Zorbulon a@b.org {prose(60)} zorbulon" for _ in range(6)] + [prose(300) for _ in range(60)]
+    limits = {"general_at": 0.5, "remove_at": 0.6}
+    rows = privacy.find_personal_data(table(spark, texts), **limits).filter("doc_id < 6").collect()
+    for r in rows:
+        uses = [s for s in r.revealing if s.value == "zorbulon"]
+        assert [texts[r.doc_id][s.start : s.end] for s in sorted(uses)] == ["ZORBULON", "Zorbulon", "zorbulon"]
+    assert not any("zorbulon" in r.text.lower() for r in privacy.sanitise(table(spark, texts), **limits).collect())
+
+
 def test_quality_model_tells_unseen_noise_from_prose(spark):
     texts = [prose(60) if i % 2 else " ".join(w + "&&&" for w in prose(60).split()) for i in range(400)] + [None, ""]
     docs = table(spark, texts)
