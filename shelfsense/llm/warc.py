@@ -20,6 +20,8 @@ import posixpath
 import uuid
 from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -114,51 +116,65 @@ class ArchiveFile:
         return {"file": self.name, "shard": self.shard, "records": self.records, "bytes": self.bytes, "sha256": self.digest.hexdigest()}
 
 
-def plan_records(pages: DataFrame, min_revisit_bytes: int, shard_bytes: int) -> DataFrame:
-    """Shard and ``refers_to`` of every distinct (page id, payload), without the payloads."""
-    sized = pages.groupBy("page_id", "digest", "size").agg(F.count(F.lit(1)).alias("copies"))
-    holders = sized.filter(F.col("size") >= min_revisit_bytes).groupBy("digest").agg(F.max("page_id").alias("holder"))
-    planned = sized.join(holders, "digest", "left").withColumn("stored", F.col("size") * F.col("copies") + 500)
-    placed = with_total_before(planned.withColumn("order", F.struct("page_id", "digest")), [], "order", "stored")
-    other = ~F.col("page_id").eqNullSafe(F.col("holder"))
-    return placed.select(
-        F.col("page_id").alias("planned_id"), F.col("digest").alias("planned_digest"),
-        F.when(other, F.col("holder")).alias("refers_to"), F.floor(F.col("before") / shard_bytes).alias("shard"),
-    )
+def shard_borders(pages: DataFrame, shard_bytes: int) -> np.ndarray:
+    """The smallest page id of every shard but the first: one number for each ``shard_bytes`` of payload."""
+    sized = pages.groupBy("page_id").agg(F.sum(F.col("size") + 500).alias("size"))
+    placed = with_total_before(sized, [], "page_id", "size").select("page_id", F.floor(F.col("before") / shard_bytes).alias("shard"))
+    firsts = placed.filter("page_id is not null").groupBy("shard").agg(F.min("page_id").alias("first")).orderBy("shard")
+    return np.array([r.first for r in firsts.collect()][1:], np.int64)
+
+
+def repeated_payloads(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
+    """Page id, digest and ``refers_to`` of the pages whose payload another one holds."""
+    sized = pages.filter(F.col("size") >= min_revisit_bytes).groupBy("digest", "page_id").agg(F.count(F.lit(1)).alias("copies"))
+    holders = sized.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("pages")).filter("pages > 1")
+    return sized.join(holders, "digest").filter(~F.col("page_id").eqNullSafe(F.col("refers_to"))).select("page_id", "digest", "refers_to")
 
 
 def write_archives(
-    pages: DataFrame, folder: str, *, min_revisit_bytes: int = 0, shard_bytes: int = 256 << 20, roll_bytes: int = 1 << 30,
+    pages: DataFrame, folder: str, *, min_revisit_bytes: int = 0, shard_bytes: int = 1 << 30, roll_bytes: int = 128 << 20,
     date: str = "1970-01-01T00:00:00Z",
 ) -> DataFrame:
     """Write ``pages`` (page_id, url, html) to ``folder`` and return the manifest.
 
     Null html is an empty payload. Repeated rows become repeated records. An empty table
-    gives an empty manifest. ``folder`` is any URI that pyarrow opens on the executors.
+    gives an empty manifest. ``folder`` is any URI that pyarrow opens on the executors. Payloads
+    are shuffled once; notes on which of them repeat travel ahead of their pages.
     """
     spark = pages.sparkSession
     html = F.coalesce("html", F.lit(""))
     pages = pages.select("page_id", "url", html.alias("html"), F.sha1(html.cast("binary")).alias("digest"), F.octet_length(html).cast("long").alias("size"))
-    plan = plan_records(pages, min_revisit_bytes, shard_bytes)
+    borders = shard_borders(pages, shard_bytes)
+
+    @F.pandas_udf("long")
+    def shard_of(page_id: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(borders, page_id, "right"))
+
     store, path = fs.FileSystem.from_uri(folder)
     store.create_dir(path, recursive=True)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        open_file, number = None, 0
+        open_file, number, repeated, holder = None, 0, None, None
         for batch in batches:
-            for shard, page_id, url, body, refers_to in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for shard, page_id, digest, body, url, refers_to in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if body is None:
+                    repeated, holder = (page_id, digest), refers_to
+                    continue
                 if open_file and (open_file.shard != shard or open_file.bytes >= roll_bytes):
                     number = number + 1 if open_file.shard == shard else 0
                     yield pa.RecordBatch.from_pylist([open_file.commit()])
                     open_file = None
                 open_file = open_file or ArchiveFile(folder, shard, number)
-                open_file.add(encode_record(page_id, url, body.encode(), refers_to, date))
+                open_file.add(encode_record(page_id, url, body.encode(), holder if repeated == (page_id, digest) else None, date))
         if open_file:
             yield pa.RecordBatch.from_pylist([open_file.commit()])
 
-    same = F.col("page_id").eqNullSafe(F.col("planned_id")) & (F.col("digest") == F.col("planned_digest"))
-    ordered = pages.join(plan, same).repartition("shard").sortWithinPartitions("shard", "page_id", "digest", "url")
-    files = ordered.select("shard", "page_id", "url", "html", "refers_to").mapInArrow(write, MANIFEST)
+    columns = ["page_id", "digest", "html", "url", "refers_to"]
+    notes = repeated_payloads(pages, min_revisit_bytes).withColumns({c: F.lit(None).cast("string") for c in ("html", "url")})
+    rows = pages.withColumn("refers_to", F.lit(None).cast("long")).select(columns).union(notes.select(columns))
+    placed = rows.select(shard_of(F.coalesce("page_id", F.lit(-(2**63)))).alias("shard"), *columns).repartition("shard")
+    ordered = placed.sortWithinPartitions("shard", "page_id", "digest", F.col("html").isNotNull(), "url")
+    files = ordered.mapInArrow(write, MANIFEST)
     files.write.parquet(f"{folder}/_manifest")
     return spark.read.parquet(f"{folder}/_manifest")
 
@@ -184,11 +200,11 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, (_, k) in zip(zip(*rows), kinds)], [n for n, _ in kinds])
 
     files = spark.read.parquet(f"{folder}/_manifest").select("file")
-    return files.repartition("file").mapInArrow(read, RECORD)
+    return files.repartition(max(1, files.count())).mapInArrow(read, RECORD)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages, read the archives back and report what each record holds."""
     target = work_dir(spark, "warc")
-    write_archives(spark.read.parquet(f"{folder}/pages.parquet"), target, shard_bytes=32 << 20)
+    write_archives(spark.read.parquet(f"{folder}/pages.parquet"), target, shard_bytes=32 << 20, roll_bytes=4 << 20)
     return read_archives(spark, target).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
