@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -122,7 +123,8 @@ def test_lines_with_changed_words_are_found_like_by_brute_force(spark):
 
 def test_lines_are_hashed_like_word_by_word():
     texts = ["A-b 12\n\nlong " + prose(600), "", "  x\n", "É é. " * 9, "a b 99\nb a 99"]
-    of, number, digest, prints = line_dedup.hashed_lines(texts, 1)
+    of, number, n, hashed, _ = line_dedup.line_words(texts, 1)
+    digest, prints = line_dedup.digests(hashed, n), line_dedup.simhashes(hashed, n)
     plain = [(i, k, line_dedup.normalised(x).split()) for i, t in enumerate(texts) for k, x in enumerate(t.split("\n"))]
     plain = [p for p in plain if p[2]]
     assert [(i, k) for i, k, _ in plain] == list(zip(of.tolist(), number.tolist()))
@@ -205,6 +207,14 @@ def test_likely_texts_score_higher(spark):
     assert re.fullmatch(r"\d+", str(rows[0].train_tokens))
 
 
+def test_one_sided_counts_give_finite_estimates():
+    table = np.zeros((2, language_model.SLOTS), np.float32)
+    table[1] = 1e8
+    slots = np.zeros((language_model.ORDERS, 3), np.int64)
+    x, gate = language_model.estimates(table, slots, 0, None)
+    assert np.isfinite(x).all() and np.isfinite(language_model.Mixer().predict(x, gate)[1]).all()
+
+
 def test_empty_tables_give_empty_results(spark):
     none = table(spark, []).withColumn("source", F.lit("x"))
     assert shingle_join.group_similar(none).count() == 0
