@@ -6,36 +6,46 @@ no group is ever gathered in one task beyond one row per series and week.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfsense.functions import sum_or_zero, week_index, week_label_from_index
+from shelfsense.functions import week_index, week_label_from_index
+from shelfsense.functions.metrics import ratio_when_positive
+from shelfsense.operators.drivers import finite
 from shelfsense.operators.joins import null_safe_join
 
 
-def weekly_series(curated: DataFrame, keys: list[str]) -> DataFrame:
-    """Net sales per series and ISO week, with weeks between a series' first and last
-    week filled with 0 (the gap list is bounded by the calendar, not by the data)."""
-    sums = curated.groupBy(*keys, week_index("fiscal_week").alias("week")).agg(
-        sum_or_zero("net_sales").alias("net_sales")
-    )
-    spans = sums.groupBy(*keys).agg(F.min("week").alias("lo"), F.max("week").alias("hi"))
-    every = spans.select(*keys, "hi", F.explode(F.sequence("lo", "hi")).alias("week"))
-    filled = null_safe_join(every, sums, [*keys, "week"], "left")
-    return filled.withColumn("net_sales", F.coalesce("net_sales", F.lit(0.0)))
+def weekly_series(curated: DataFrame, keys: list[str], last: Column, weeks: int) -> DataFrame:
+    """Finite net sales of the ``weeks`` ISO weeks up to ``last``, per series that sold in one of them.
+
+    Weeks without rows count as 0 from the series' first of these weeks on.
+    """
+    week = week_index("fiscal_week")
+    sums = curated.filter(finite("net_sales") & (week <= last) & (week > last - weeks)).groupBy(*keys, week.alias("week")).agg(
+        F.sum("net_sales").cast("double").alias("net_sales"))
+    spans = sums.groupBy(*keys).agg(F.min("week").alias("lo"))
+    every = spans.select(*keys, F.explode(F.sequence("lo", last)).alias("week"))
+    return null_safe_join(every, sums, [*keys, "week"], "left").fillna({"net_sales": 0.0})
+
+
+def last_week_of(curated: DataFrame) -> Column:
+    """The index of the latest week with finite sales, found while the query runs."""
+    return curated.filter(finite("net_sales")).agg(F.max(week_index("fiscal_week"))).scalar()
 
 
-def trend_forecast(curated: DataFrame, keys: list[str], horizon: int = 4, fit_weeks: int = 13) -> DataFrame:
-    """Least-squares linear trend over each series' last ``fit_weeks`` weeks, projected
-    ``horizon`` weeks past its last week and floored at zero.
+def trend_forecast(
+    curated: DataFrame, keys: list[str], horizon: int = 4, fit_weeks: int = 13, last: Column | None = None,
+) -> DataFrame:
+    """Net sales of the ``horizon`` weeks after week ``last`` (by default the latest in the data), never below zero.
 
-    Slope and intercept come from the closed-form sums (n, sum x, sum y, sum x^2,
-    sum xy) with x measured from the series' last week; a single-week series has
-    slope 0 and forecasts its last value.
+    A least-squares line goes through each series' ``fit_weeks`` weeks up to then; series that
+    sold nothing in them are over and get no forecast. Slope and intercept come from
+    sums (n, sum x, sum y, sum x^2, sum xy) with x measured from ``last``; a series with
+    a single week has slope 0 and forecasts its last value. Sales that aren't finite are left out.
     """
-    series = weekly_series(curated, keys)
-    recent = series.filter(F.col("week") > F.col("hi") - fit_weeks).withColumn("x", F.col("week") - F.col("hi"))
-    fit = recent.groupBy(*keys, "hi").agg(
+    last = last_week_of(curated) if last is None else last
+    recent = weekly_series(curated, keys, last, fit_weeks).withColumn("x", F.col("week") - last)
+    fit = recent.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("x").alias("sx"),
         F.sum("net_sales").alias("sy"),
@@ -50,15 +60,38 @@ def trend_forecast(curated: DataFrame, keys: list[str], horizon: int = 4, fit_we
     ahead = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"))
     return ahead.select(
         *keys,
-        week_label_from_index(F.col("hi") + F.col("horizon")).alias("fiscal_week"),
+        week_label_from_index(last + F.col("horizon")).alias("fiscal_week"),
         F.col("horizon").cast("int").alias("horizon"),
         F.greatest(F.lit(0.0), F.col("intercept") + F.col("slope") * F.col("horizon")).alias("forecast_net_sales"),
         F.col("slope").alias("weekly_trend"),
         F.col("n").alias("fitted_weeks"),
-        week_label_from_index("hi").alias("last_week"),
+        week_label_from_index(last).alias("last_week"),
     )
 
 
+def backtest(curated: DataFrame, keys: list[str], weeks: int = 8, fit_weeks: int = 13) -> DataFrame:
+    """How far :func:`trend_forecast` would have been off in the last ``weeks`` weeks, per series.
+
+    The forecast sees earlier weeks only. Every series with rows in them is judged; weeks without
+    sales, or without a forecast, count as 0. ``wape`` is the absolute error over the actual sales.
+    """
+    known = curated.filter(finite("net_sales"))
+    cut = last_week_of(curated) - weeks
+    week = week_index("fiscal_week")
+    earlier = known.filter(week <= cut)
+    forecast = trend_forecast(earlier, keys, weeks, fit_weeks, cut).select(
+        *keys, week.alias("week"), F.lit(0.0).alias("actual"), F.col("forecast_net_sales").alias("forecast"), F.lit(False).alias("known"))
+    actual = known.select(
+        *keys, F.greatest(week, cut).alias("week"), F.when(week > cut, F.col("net_sales").cast("double")).otherwise(0.0).alias("actual"),
+        F.lit(0.0).alias("forecast"), (week <= cut).alias("known"))
+    by_week = actual.unionByName(forecast).groupBy(*keys, "week").agg(
+        F.sum("actual").alias("actual"), F.sum("forecast").alias("forecast"), F.bool_or("known").alias("known"))
+    series = by_week.groupBy(*keys).agg(
+        F.sum("actual").alias("actual_net_sales"), F.sum("forecast").alias("forecast_net_sales"),
+        F.sum(F.abs(F.col("actual") - F.col("forecast"))).alias("abs_error"), F.bool_or("known").alias("known"))
+    return series.filter("known").drop("known").withColumn("wape", ratio_when_positive("abs_error", "actual_net_sales"))
+
+
 def promo_lift(curated: DataFrame) -> DataFrame:
     """Units lift of promotion per brand.
 

@@ -231,14 +231,6 @@ def curated_restated(spark: SparkSession, base: str) -> DataFrame:
     return read_partitioned(spark, paths.output_prefix, st.curated.schema)
 
 
-
-def weekly_sales_forecast(spark: SparkSession, base: str) -> DataFrame:
-    """Next four weeks of net sales per retailer and brand from a 13-week linear trend."""
-    from shelfsense.operators.forecast import trend_forecast
-
-    return trend_forecast(_curated(spark, base), ["retailer", "brand"], horizon=4, fit_weeks=13)
-
-
 def promo_lift_estimate(spark: SparkSession, base: str) -> DataFrame:
     """Units lift of promotion per brand, comparing rows of the same retailer and UPC."""
     from shelfsense.operators.forecast import promo_lift

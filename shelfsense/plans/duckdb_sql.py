@@ -279,6 +279,60 @@ COERCE_FLAG = (
     "SELECT on_promo AS raw FROM internal_feed UNION ALL SELECT promo FROM circana_feed) WHERE raw IS NOT NULL)"
 )
 
+
+def _upc(x: str) -> str:
+    return f"CASE WHEN regexp_full_match({x}, '[0-9]{{1,11}}') THEN lpad({x}, 12, '0') ELSE {x} END"
+
+
+_FOLD = r"translate(lower(regexp_replace(upper(retailer), '[^\p{L}\p{Nd}]+', '', 'g')), 'ς', 'σ')"
+UNIFIED_SALES = _with(f"""
+, names AS (SELECT retailer, nullif({_FOLD}, '') AS fold, count(*) AS n FROM good GROUP BY ALL),
+spellings AS (
+  SELECT retailer, CASE WHEN fold IS NULL THEN retailer
+    ELSE first_value(retailer) OVER (PARTITION BY fold ORDER BY n DESC, retailer) END AS usual FROM names),
+lines AS (
+  SELECT DISTINCT delivery_id, line_no, fiscal_week, {_upc('upc')} AS upc, usual AS retailer, __source, units, net_sales,
+         list_position(['internal', 'circana', 'nielsen'], __source) AS place
+  FROM good JOIN spellings USING (retailer)),
+sums AS (
+  SELECT fiscal_week, upc, retailer, __source AS source, place, sum(units) AS units, sum(net_sales) AS net_sales FROM lines GROUP BY ALL)
+SELECT fiscal_week, upc, retailer, source, count(*) OVER sale AS providers, units, net_sales,
+       {_ratio('net_sales', 'units')} AS avg_price_per_unit
+FROM sums WINDOW sale AS (PARTITION BY fiscal_week, upc, retailer)
+QUALIFY place = min(place) OVER sale""")
+
+_ATTRIBUTES = ("brand", "segment", "category", "packsize")
+GOLDEN_PRODUCT_MASTER = _with(f"""
+, feed AS (SELECT DISTINCT delivery_id, line_no, {_upc('upc')} AS upc, {', '.join(_ATTRIBUTES)} FROM harmonized WHERE upc IS NOT NULL),
+master AS (SELECT {_upc('upc')} AS upc, {', '.join(_ATTRIBUTES)} FROM pm WHERE upc IS NOT NULL),
+upcs AS (SELECT upc, bool_or(known) AS in_master FROM (SELECT upc, false AS known FROM feed UNION ALL SELECT upc, true FROM master) GROUP BY upc)
+SELECT upc, {', '.join(f"""(
+  SELECT value FROM (
+    SELECT {a} AS value, true AS known, 0 AS vote FROM master m WHERE m.upc = upcs.upc
+    UNION ALL SELECT {a}, false, 1 FROM feed f WHERE f.upc = upcs.upc)
+  WHERE value IS NOT NULL GROUP BY value ORDER BY bool_or(known) DESC, sum(vote) DESC, value LIMIT 1) AS {a}""" for a in _ATTRIBUTES)}, in_master
+FROM upcs""")
+
+REPORTING_COMPLETENESS = _with("""
+, lags AS (
+  SELECT __source AS provider, net_sales,
+         greatest(0, floor(date_diff('day', strptime(fiscal_week[:4] || '-W' || fiscal_week[5:] || '-1', '%G-W%V-%u')::DATE + 7,
+                                     delivered_at::DATE) / 7.0))::INT AS lag_weeks
+  FROM good JOIN feed_files USING (delivery_id) WHERE isfinite(net_sales))
+SELECT *, sum(net_sales) OVER (PARTITION BY provider ORDER BY lag_weeks) / nullif(sum(net_sales) OVER (PARTITION BY provider), 0) AS cumulative_share
+FROM (SELECT provider, lag_weeks, sum(net_sales) AS net_sales FROM lags GROUP BY ALL)""")
+
+PRICE_ELASTICITY = _with("""
+, item_weeks AS (
+  SELECT brand, __source, retailer, upc, fiscal_week, ln(sum(net_sales) / sum(units)) AS x, ln(sum(units)) AS y
+  FROM curated WHERE isfinite(units) AND isfinite(net_sales) AND units > 0 AND net_sales > 0 GROUP BY ALL),
+centred AS (
+  SELECT *, x - avg(x) OVER s AS dx, y - avg(y) OVER s AS dy, count(*) OVER s AS n, row_number() OVER s AS i
+  FROM item_weeks WINDOW s AS (PARTITION BY brand, __source, retailer, upc))
+SELECT brand, CASE WHEN sum(dx * dx) >= 1e-9 THEN sum(dx * dy) / sum(dx * dx) END AS elasticity,
+       count(*) FILTER (n > 1) AS observations, count(*) FILTER (n > 1 AND i = 1) AS series
+FROM centred GROUP BY brand""")
+
 # Queries whose full result the SQL above states, by query name.
 QUERY_SQL = {
     "feed_file_listing": FEED_FILE_LISTING,
@@ -310,4 +364,8 @@ QUERY_SQL = {
     "banner_share": BANNER_SHARE,
     "promo_lift_by_retailer": PROMO_LIFT_BY_RETAILER,
     "sink_partitioned_parquet": SINK_PARTITIONED_PARQUET,
+    "unified_sales": UNIFIED_SALES,
+    "golden_product_master": GOLDEN_PRODUCT_MASTER,
+    "reporting_completeness": REPORTING_COMPLETENESS,
+    "price_elasticity": PRICE_ELASTICITY,
 }

@@ -134,22 +134,57 @@ def test_promo_discount(curated, rows):
         assert r.regular_price == (pytest.approx(rp) if rp is not None else None)
 
 
-def test_forecast_matches_least_squares(curated, rows):
+def plain_forecast(rows, last, horizon, fit_weeks):
+    """Forecast net sales by (retailer, brand, week) with numpy's line fit."""
     weekly = defaultdict(float)
     for w, ret, br, _u, _c, _units, sales, *_ in rows:
-        weekly[(ret, br, week_number(w))] += sales
-    got = fc.trend_forecast(curated, ["retailer", "brand"], horizon=2, fit_weeks=5).collect()
-    for r in got:
-        weeks = [n for (a, b, n) in weekly if a == r.retailer and b == r.brand]
-        hi, lo = max(weeks), min(weeks)
-        xs = [n - hi for n in range(max(lo, hi - 4), hi + 1)]
-        ys = [weekly.get((r.retailer, r.brand, hi + x), 0.0) for x in xs]
-        if len(xs) > 1:
-            slope, intercept = np.polyfit(xs, ys, 1)
-        else:
-            slope, intercept = 0.0, ys[0]
-        assert r.weekly_trend == pytest.approx(slope, abs=1e-9)
-        assert r.forecast_net_sales == pytest.approx(max(0.0, intercept + slope * r.horizon), abs=1e-9)
+        if last - fit_weeks < week_number(w) <= last and math.isfinite(sales):
+            weekly[ret, br, week_number(w)] += sales
+    found = {}
+    for ret, br in {k[:2] for k in weekly}:
+        xs = [n - last for n in range(min(n for a, b, n in weekly if (a, b) == (ret, br)), last + 1)]
+        ys = [weekly.get((ret, br, last + x), 0.0) for x in xs]
+        slope, intercept = np.polyfit(xs, ys, 1) if len(xs) > 1 else (0.0, ys[0])
+        found |= {(ret, br, last + h): max(0.0, intercept + slope * h) for h in range(1, horizon + 1)}
+    return found
+
+
+# Made-up rows: a series that ended long ago, one that has just begun, and sales that aren't finite.
+SERIES_ENDS = [("202050", "Old Shop", "Red", "1", "Cheese", 1.0, 9.0, None, "internal", 9.0),
+               ("202202", "New Shop", "Red", "1", "Cheese", 1.0, 5.0, None, "internal", 5.0),
+               ("202310", "New Shop", "Red", "1", "Cheese", 1.0, math.inf, None, "internal", None)]
+
+
+def test_forecast_starts_after_the_latest_week_of_all(spark, rows):
+    rows = rows + SERIES_ENDS
+    got = fc.trend_forecast(spark.createDataFrame(rows, CURATED_SCHEMA), ["retailer", "brand"], horizon=2, fit_weeks=5).collect()
+    assert {r.last_week for r in got} == {"202202"} and {r.fiscal_week for r in got} == {"202203", "202204"}
+    expected = plain_forecast(rows, week_number("202202"), 2, 5)
+    assert {(r.retailer, r.brand, week_number(r.fiscal_week)): pytest.approx(r.forecast_net_sales, abs=1e-6) for r in got} == expected
+
+
+def test_backtest_matches_a_plain_one_and_ignores_held_out_sales(spark, rows):
+    rows = rows + SERIES_ENDS
+    cut = week_number("202202") - 8
+
+    def run(table):
+        return {(r.retailer, r.brand): r for r in fc.backtest(spark.createDataFrame(table, CURATED_SCHEMA), ["retailer", "brand"], fit_weeks=70).collect()}
+
+    got, forecast = run(rows), plain_forecast(rows, cut, 8, 70)
+    actual = defaultdict(float)
+    for w, ret, br, _u, _c, _units, sales, *_ in rows:
+        if math.isfinite(sales):
+            actual[ret, br, week_number(w)] += sales
+    assert set(got) == {(a, b) for a, b, n in actual if n <= cut}
+    for (ret, br), r in got.items():
+        pairs = [(actual.get((ret, br, cut + h), 0.0), forecast.get((ret, br, cut + h), 0.0)) for h in range(1, 9)]
+        error = sum(abs(a - f) for a, f in pairs)
+        assert r.actual_net_sales == pytest.approx(sum(a for a, _ in pairs))
+        assert r.forecast_net_sales == pytest.approx(sum(f for _, f in pairs), abs=1e-6)
+        assert r.abs_error == pytest.approx(error, abs=1e-6)
+        assert r.wape == (pytest.approx(error / r.actual_net_sales) if r.actual_net_sales > 0 else None)
+    doubled = run([(*r[:6], r[6] * 2, *r[7:]) if week_number(r[0]) > cut else r for r in rows])
+    assert all(doubled[k].forecast_net_sales == pytest.approx(r.forecast_net_sales) for k, r in got.items())
 
 
 def test_promo_lift(curated, rows):
