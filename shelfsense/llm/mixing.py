@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsense.llm.ordering import with_total_before
+from shelfsense.llm.text import new_name
 
 # Slots in one period; weights are rounded to this many parts.
 PERIOD = 1000
@@ -103,14 +104,15 @@ def mix_sources(
     plan = schedule({r.source: r.last + 1 for r in totals}, weights)
     slots = spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(plan)), SCHEDULE)))
 
+    placed_id = new_name("placed_id", docs)
     nth = F.col("block") - F.col("first")
     n = F.size("slots")
     slot = F.col("start") + F.floor(nth / n) * F.col("period") + F.get("slots", (nth % n).cast("int"))
     planned = placed.join(
         F.broadcast(slots.withColumnRenamed("source", "of")),  # one period per phase: set by the sources, not the rows
         (F.col("source") == F.col("of")) & (F.col("block") >= F.col("first")) & (F.col("block") < F.col("end")),
-    ).select(F.col("doc_id").alias("placed_id"), "block", slot.alias("slot"), F.col("before").alias("place"))
-    return docs.drop("block", "slot", "place").join(planned, F.col("doc_id").eqNullSafe(F.col("placed_id"))).drop("placed_id")
+    ).select(F.col("doc_id").alias(placed_id), "block", slot.alias("slot"), F.col("before").alias("place"))
+    return docs.drop("block", "slot", "place").join(planned, F.col("doc_id").eqNullSafe(F.col(placed_id))).drop(placed_id)
 
 
 def in_mix_order(mixed: DataFrame) -> DataFrame:

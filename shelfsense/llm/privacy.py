@@ -20,7 +20,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfsense.llm.text import matches, total
+from shelfsense.llm.text import matches, new_name, total
 from shelfsense.session import cut_lineage
 
 # Kinds in the order in which spans with equal starts are listed. Possessive loops and the
@@ -159,10 +159,11 @@ def redact(text: Column, spans: Column) -> Column:
 
 def sanitise(docs: DataFrame, **limits: float) -> DataFrame:
     """``docs`` with personal data and the terms that reveal it taken out of ``text``."""
+    found_id, found_hash, spans = (new_name(n, docs) for n in ("found_id", "found_hash", "found_spans"))
     found = find_personal_data(docs, **limits).dropDuplicates(["doc_id", "text_hash"]).select(
-        F.col("doc_id").alias("found_id"), "text_hash", F.concat("spans", "revealing").alias("found_spans"))
-    same = F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.xxhash64(F.coalesce("text", F.lit(""))) == F.col("text_hash"))
-    return docs.join(found, same).withColumn("text", redact(F.col("text"), F.col("found_spans"))).select(*docs.columns)
+        F.col("doc_id").alias(found_id), F.col("text_hash").alias(found_hash), F.concat("spans", "revealing").alias(spans))
+    same = F.col("doc_id").eqNullSafe(F.col(found_id)) & (F.xxhash64(F.coalesce("text", F.lit(""))) == F.col(found_hash))
+    return docs.join(found, same).withColumn("text", redact(F.col("text"), F.col(spans))).select(*docs.columns)
 
 
 def spell(spans: Column) -> Column:

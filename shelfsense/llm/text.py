@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # White space that separates words: space and the control characters tab to carriage return.
@@ -12,6 +12,14 @@ BLANKS = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]"
 
 
+def new_name(name: str, table: DataFrame) -> str:
+    """``name``, made longer until ``table`` has no such column."""
+    taken = {c.lower() for c in table.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def words(text: Column) -> Column:
     """Array of the words of ``text``; empty for a null or blank text."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), BLANKS), "")

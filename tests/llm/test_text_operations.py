@@ -215,6 +215,16 @@ def test_one_sided_counts_give_finite_estimates():
     assert np.isfinite(x).all() and np.isfinite(language_model.Mixer().predict(x, gate)[1]).all()
 
 
+def test_columns_named_like_helpers_stay(spark):
+    # Made-up address; the other columns have names that the operators use themselves.
+    docs = table(spark, ["write to a@b.org", None]).withColumns({c: F.lit(c) for c in ("text_hash", "found_id", "placed_id", "source")})
+    clean = privacy.sanitise(docs)
+    assert clean.columns == docs.columns and "@" not in clean.filter("doc_id = 0").first().text
+    mixed = mixing.mix_sources(docs)
+    assert mixed.columns == [*docs.columns, "block", "slot", "place"]
+    assert {r.placed_id for r in mixed.collect()} == {"placed_id"}
+
+
 def test_empty_tables_give_empty_results(spark):
     none = table(spark, []).withColumn("source", F.lit("x"))
     assert shingle_join.group_similar(none).count() == 0
