@@ -17,10 +17,8 @@ from shelfsense.operators import sketches as sk
 from shelfsense.operators.harmonize import CANONICAL
 from shelfsense.operators.masters import CUSTOMER_FILL, PRODUCT_FILL
 from shelfsense.plans import tables
-from shelfsense.plans.pipeline import RunPaths, RunSpec, select_curated, write_outputs
-from shelfsense.session import work_dir
-from shelfsense.sources.sinks import read_partitioned
-from shelfsense.sources.tables import PROVIDERS, load_feed_table
+from shelfsense.plans.pipeline import select_curated
+from shelfsense.sources.tables import PROVIDERS
 
 PROVIDER_LABELS = tuple(PROVIDERS)
 
@@ -212,25 +210,6 @@ def gtin_upc_groups(spark: SparkSession, base: str) -> DataFrame:
     return mt.connected_codes(edges)
 
 
-def curated_restated(spark: SparkSession, base: str) -> DataFrame:
-    """Run where each file's latest delivery replaces its earlier ones.
-
-    Superseded deliveries are dropped before cleaning (a semi join with the latest
-    delivery per path); the outputs are written with partition overwrite, so the
-    weeks the restated files touch are replaced, and the curated rows are read back.
-    """
-    log = tables.feed_files(spark, base)
-    raw = {
-        p: load_feed_table(dl.keep_latest_delivery(spark.read.parquet(f"{base}/{p}_feed.parquet"), log), p)
-        for p in PROVIDER_LABELS
-    }
-    st = tables.stages(spark, base, RunSpec(write_mode="overwrite_partitions"), raw=raw)
-    out = work_dir(spark, "curated-restated")
-    paths = RunPaths(f"{out}/curated", f"{out}/badrows")
-    write_outputs(st, paths)
-    return read_partitioned(spark, paths.output_prefix, st.curated.schema)
-
-
 def promo_lift_estimate(spark: SparkSession, base: str) -> DataFrame:
     """Units lift of promotion per brand, comparing rows of the same retailer and UPC."""
     from shelfsense.operators.forecast import promo_lift

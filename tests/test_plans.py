@@ -40,8 +40,8 @@ def test_scan_reads_only_needed_columns(spark, small):
 
 
 def test_latest_delivery_filter_is_a_semi_join(spark, small):
-    from shelfsense.operators.deliveries import keep_latest_delivery
+    from shelfsense.operators.deliveries import keep_deliveries, latest_deliveries
 
     feed = spark.read.parquet(f"{small}/internal_feed.parquet")
-    text = plan(keep_latest_delivery(feed, spark.read.parquet(f"{small}/feed_files.parquet")))
+    text = plan(keep_deliveries(feed, latest_deliveries(spark.read.parquet(f"{small}/feed_files.parquet"))))
     assert "LeftSemi" in text

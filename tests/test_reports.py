@@ -15,6 +15,7 @@ from shelfsense.operators.changes import apply_changes, table_changes
 from shelfsense.operators.joins import null_safe_join
 from shelfsense.plans import reports, tables
 from shelfsense.plans.pipeline import RunSpec
+from shelfsense.sources.sinks import read_partitioned, replace_table, write_partitioned
 
 KEYS = ["week", "upc"]
 VERSION = "week string, upc string, units double, share double, brand string"
@@ -66,6 +67,22 @@ def test_feed_of_restatements_leads_from_first_to_latest_deliveries(spark, small
     assert same.filter("change != 'update' or units != was").count() == 0
 
 
+def test_replacing_a_table_empties_partitions_that_are_gone(spark, tmp_dir):
+    old, new = [("202501", 1), ("202502", 2), (None, 3)], [("202502", 5), ("202503", 6)]
+    first, second = (spark.createDataFrame(rows, "fiscal_week string, units long") for rows in (old, new))
+    write_partitioned(first, f"{tmp_dir}/table")
+    replace_table(second, f"{tmp_dir}/table")
+    assert rows_of(read_partitioned(spark, f"{tmp_dir}/table", first.schema)) == Counter(new)
+
+
+def test_restated_table_holds_the_latest_deliveries_only(spark, small):
+    latest = deliveries.latest_deliveries(tables.feed_files(spark, small))
+    raw = {p: df.join(latest, "delivery_id", "left_semi") for p, df in tables.feeds(spark, small).items()}
+    expected = tables.stages(spark, small, raw=raw).materialized().curated
+    found = reports.curated_restated(spark, small)
+    assert table_changes(found, expected, list(RunSpec().dedupe_keys), {"market_share": 1e-9}).count() == 0
+
+
 def test_one_provider_and_one_spelling_per_sale(spark):
     schema = "fiscal_week string, upc string, retailer string, __source string, units double, net_sales double, delivery_id long, line_no int"
     rows = [
