@@ -1,5 +1,8 @@
 """CSV files as providers write them. All feed lines here are made up for the test."""
 
+import datetime as dt
+
+from shelfsense.plans.ingest import harmonized_files
 from shelfsense.sources.files import read_csv_by_header
 
 
@@ -29,3 +32,13 @@ def test_wide_files_keep_every_column_and_their_row_order(spark, tmp_dir):
     lines = [",".join(f"{r}.{i}" for i in range(100)) for r in range(50)]
     df = read_csv_by_header(spark, [write(f"{tmp_dir}/wide.csv", "\n".join([",".join(names), *lines]))])
     assert values(df, *names) == [tuple(line.split(",")) for line in lines]
+
+
+def test_archived_deliveries_keep_their_own_lineage(spark, tmp_dir):
+    write(f"{tmp_dir}/7.csv", 'upc_code,customer_name,week_start_date,quantity_units,on_promo,source_file,delivery_id,line_no\n'
+                              '0123,"North\n Market",01/06/2025,"1,200",Y,in/a.csv,7,2\n0123,"North\n Market",01/06/2025,"1,200",Y,in/a.csv,7,2\n')
+    write(f"{tmp_dir}/8.csv", "line_no,delivery_id,source_file,quantity_units,upc_code,on_promo\n2,8,in/a.csv,12.0,,\n")
+    rows = harmonized_files(spark, {"internal": f"{tmp_dir}/*", "circana": None}).orderBy("delivery_id").collect()
+    assert [(r.delivery_id, r.line_no, r["__source_file"], r["__source"]) for r in rows] == [(7, 2, "in/a.csv", "internal"), (8, 2, "in/a.csv", "internal")]
+    assert [(r.upc, r.retailer, r.retail_week_start, r.units, r.promo_flag) for r in rows] == [
+        ("0123", "North Market", dt.date(2025, 1, 6), None, True), (None, None, None, 12.0, None)]
