@@ -200,10 +200,13 @@ def test_archives_give_back_every_page(spark, tmp_dir):
 
 def test_likely_texts_score_higher(spark):
     texts = [prose(100, random.Random(i)) for i in range(60)] + ["zzqx " * 50, None]
+    letters = random.Random(0)
+    texts.append(" ".join("".join(letters.choices("bcdfghjkqxz0123456789", k=7)) for _ in range(50)))
     rows = {r.doc_id: r for r in language_model.score_texts(table(spark, texts)).collect()}
     assert len(rows) == len(texts) and rows[61].n_tokens == 1
     assert rows[60].held_out or rows[60].n_known == rows[60].n_tokens
     assert all(r.score < 0 for r in rows.values())
+    assert rows[62].bits_per_byte > max(rows[i].bits_per_byte for i in range(60))
     assert re.fullmatch(r"\d+", str(rows[0].train_tokens))
 
 
@@ -211,8 +214,10 @@ def test_one_sided_counts_give_finite_estimates():
     table = np.zeros((2, language_model.SLOTS), np.float32)
     table[1] = 1e8
     slots = np.zeros((language_model.ORDERS, 3), np.int64)
-    x, gate = language_model.estimates(table, slots, 0, None)
-    assert np.isfinite(x).all() and np.isfinite(language_model.Mixer().predict(x, gate)[1]).all()
+    for lean in language_model.leanings(table):
+        x = lean[slots]
+        assert (x > 0).all() and np.isfinite(x).all()
+        assert np.isfinite(language_model.Mixer().predict(x, language_model.gates(x, 0))[1]).all()
 
 
 def test_columns_named_like_helpers_stay(spark):
