@@ -2,6 +2,7 @@
 
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -201,12 +202,13 @@ def test_archives_give_back_every_page(spark, tmp_dir):
 def test_likely_texts_score_higher(spark):
     texts = [prose(100, random.Random(i)) for i in range(60)] + ["zzqx " * 50, None]
     letters = random.Random(0)
-    texts.append(" ".join("".join(letters.choices("bcdfghjkqxz0123456789", k=7)) for _ in range(50)))
+    odd = next(i for i in range(60) if zlib.crc32(str(i).encode()) % 7 == 2)  # held out, so its words are unknown
+    texts[odd] = " ".join("".join(letters.choices("bcdfghjkqxz0123456789", k=7)) for _ in range(50))
     rows = {r.doc_id: r for r in language_model.score_texts(table(spark, texts)).collect()}
     assert len(rows) == len(texts) and rows[61].n_tokens == 1
     assert rows[60].held_out or rows[60].n_known == rows[60].n_tokens
     assert all(r.score < 0 for r in rows.values())
-    assert rows[62].bits_per_byte > max(rows[i].bits_per_byte for i in range(60))
+    assert rows[odd].held_out and rows[odd].bits_per_byte > max(rows[i].bits_per_byte for i in range(60) if i != odd)
     assert re.fullmatch(r"\d+", str(rows[0].train_tokens))
 
 
