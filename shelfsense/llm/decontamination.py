@@ -126,12 +126,12 @@ def inverse_frequencies(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
     return weights
 
 
-def latent_terms(docs: DataFrame, items: list[str], vocabulary: Vocabulary, weights: np.ndarray, sample_docs: int) -> np.ndarray:
+def latent_terms(docs: DataFrame, items: list[str], vocabulary: Vocabulary, weights: np.ndarray) -> np.ndarray:
     """Weighted coordinates of each benchmark word in the latent space.
 
-    The space is fitted on the items and on passages of at most ``sample_docs`` documents:
-    every task multiplies its passages with a random matrix and back, which brings out the
-    directions with most weight; their sum is orthogonalised.
+    The space is fitted on the items and on the passages of all documents: every task
+    multiplies its passages with a random matrix and back, which brings out the directions
+    with most weight; their sum is orthogonalised.
     """
     size = len(weights)
     start = (np.random.default_rng(0).standard_normal((size, RANK)) * weights[:, None]).astype(np.float32)
@@ -150,11 +150,10 @@ def latent_terms(docs: DataFrame, items: list[str], vocabulary: Vocabulary, weig
         total = sum((back_and_forth(t) for b in batches for _, t in text_blocks(b.column(0))), np.zeros((size, RANK)))
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(size)), pa.array(list(total))], ["word", "row"])
 
-    chosen = docs.select("doc_id").filter("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id")).limit(sample_docs)
-    rows = docs.join(F.broadcast(chosen), "doc_id").select("text").mapInArrow(multiply, "word long, row array<double>")
-    sums = rows.select("word", F.posexplode("row").alias("k", "x")).groupBy("word", "k").agg(F.sum("x").alias("x")).toPandas()
+    rows = docs.select("text").mapInArrow(multiply, "word long, row array<double>")
     corpus = np.zeros((size, RANK))
-    corpus[sums["word"], sums["k"]] = sums["x"]
+    for r in rows.groupBy("word").agg(F.array(*[F.sum(F.col("row")[k]) for k in range(RANK)]).alias("row")).collect():
+        corpus[r.word] = r.row
     own = back_and_forth(items)
     # Items and corpus weigh alike, however many passages there are.
     basis, _ = np.linalg.qr(own / max(np.linalg.norm(own), 1e-9) + corpus / max(np.linalg.norm(corpus), 1e-9))
@@ -162,7 +161,7 @@ def latent_terms(docs: DataFrame, items: list[str], vocabulary: Vocabulary, weig
 
 
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, *, min_common: float = 0.7, min_answer: float = 0.5, min_cosine: float = 0.35, sample_docs: int = 5_000,
+    docs: DataFrame, benchmark: DataFrame, *, min_common: float = 0.7, min_answer: float = 0.5, min_cosine: float = 0.35,
 ) -> DataFrame:
     """``doc_id``, ``item_id`` and ``common`` (share of the item's words found in order).
 
@@ -178,7 +177,7 @@ def find_leaks(
     answers = [set(plain_words([re.split(r"(?<=[.!?])\s+", r.text.strip())[-1]])[0].tolist()) for r in rows]
     vocabulary = Vocabulary(np.concatenate(items))
     weights = inverse_frequencies(docs, vocabulary)
-    terms = latent_terms(docs, [r.text for r in rows], vocabulary, weights, sample_docs)
+    terms = latent_terms(docs, [r.text for r in rows], vocabulary, weights)
     wanted = np.stack([terms[vocabulary.numbers(piece)].sum(0) for item in items for piece in pieces(item)])
     owner = np.repeat(np.arange(len(items)), [len(pieces(item)) for item in items])
     numbers = [vocabulary.numbers(item) for item in items]
