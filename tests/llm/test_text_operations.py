@@ -239,3 +239,21 @@ def test_empty_tables_give_empty_results(spark):
     assert mixing.mix_sources(none).count() == 0
     assert language_model.score_texts(none).count() == 0
     assert privacy.find_personal_data(none).count() == 0
+
+
+def test_all_documents_shape_the_space_of_passages(spark):
+    """Also those without an id."""
+    item = prose(40)
+    texts = [f"{prose(70)} {item[: 5 * i]}" for i in range(20)]
+    vocabulary = decontamination.Vocabulary(decontamination.plain_words([item])[0])
+    docs = table(spark, texts)
+    weights = decontamination.inverse_frequencies(docs, vocabulary)
+    nameless = docs.select(F.lit(None).cast("long").alias("doc_id"), "text")
+    spaces = [decontamination.latent_terms(d, [item], vocabulary, weights) for d in (docs, nameless)]
+    assert np.allclose(*spaces, atol=1e-4)
+
+
+def test_copies_of_a_line_in_one_task_share_its_keys():
+    words, sizes, n = (line_dedup.line_words(["one two three four five\nsix seven eight nine ten"], 5)[k] for k in (3, 4, 2))
+    keys = line_dedup.line_keys(words, sizes, n, np.array([True, False])).to_pylist()
+    assert [len(k) for k in keys] == [line_dedup.KEYS, 0]
