@@ -51,3 +51,13 @@ def test_the_last_row_wins_without_units(spark):
     columns = ["__source_file", "banner", "line_no", "brand"]
     few = dedupe(dedupe_candidates(st.weeks, st.product, st.customer, prefer=None), prefer=None)
     assert sorted(few.select(columns).collect()) == sorted(dedupe(st.enriched, prefer=None).select(columns).collect())
+
+
+def test_only_repeated_keys_carry_the_order_of_their_master_rows(spark):
+    st = stages(spark)
+    assert "__pm_order" not in st.candidates.columns
+    assert st.candidates.filter("__cm_order is null").isEmpty()  # the shop has two banners
+    plain = build({"circana": st.loaded.sparkSession.createDataFrame(
+        [("2025-01-06", "1", "Shop", "2", "2", "circana", "f")], "week_start string, upc string, retailer string, units string, dollar_sales string, __source string, __source_file string")},
+        None, spark.createDataFrame([("Shop", "Banner")], "customer_name string, retailer_banner string"))
+    assert plain.candidates.select("banner", "__cm_order").collect() == [("Banner", None)]
