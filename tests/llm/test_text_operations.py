@@ -257,3 +257,19 @@ def test_copies_of_a_line_in_one_task_share_its_keys():
     words, sizes, n = (line_dedup.line_words(["one two three four five\nsix seven eight nine ten"], 5)[k] for k in (3, 4, 2))
     keys = line_dedup.line_keys(words, sizes, n, np.array([True, False])).to_pylist()
     assert [len(k) for k in keys] == [line_dedup.KEYS, 0]
+
+
+def test_sets_in_one_cell_are_linked_in_little_memory():
+    import tracemalloc
+
+    rng = np.random.default_rng(3)
+    sets = [np.unique(rng.integers(0, 2**63, 1000).astype(np.uint64)) for _ in range(400)]
+    sets += [np.sort(np.append(s[50:], s[:1] + np.uint64(1))) for s in sets[:5]]
+    total = sum(s.nbytes for s in sets)
+    tracemalloc.start()
+    links = shingle_join.spanning_links(sets, 85)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert links == [(i, 400 + i) for i in range(5)]
+    assert peak < 4.5 * total
+    assert shingle_join.spanning_links(sets[10:13], 85) == []  # nothing in common
