@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from shelfsense.operators.quality import dedupe, evicted, with_validation
+from shelfsense.operators.quality import dedupe, evicted, rejected_winners, with_validation
 from shelfsense.plans.pipeline import build, count_stages
 
 N = 40
@@ -61,3 +61,18 @@ def test_only_repeated_keys_carry_the_order_of_their_master_rows(spark):
         [("2025-01-06", "1", "Shop", "2", "2", "circana", "f")], "week_start string, upc string, retailer string, units string, dollar_sales string, __source string, __source_file string")},
         None, spark.createDataFrame([("Shop", "Banner")], "customer_name string, retailer_banner string"))
     assert plain.candidates.select("banner", "__cm_order").collect() == [("Banner", None)]
+
+
+def test_a_valid_row_keeps_a_rejected_one_out(spark):
+    """Made-up rows: of shop A the valid row has most units, of shop B the one without sales."""
+    rows = spark.createDataFrame(
+        [("A", 5.0, 1.0, "x"), ("A", 4.0, None, "y"), ("B", 5.0, None, "z"), ("B", 4.0, 1.0, "w")],
+        "retailer string, units double, net_sales double, brand string")
+    required = ("retailer", "units", "net_sales")
+    found = rejected_winners(rows, ("retailer",), required)
+    assert found.select("retailer", "brand", "rejection_reason").collect() == [("B", "z", "missing_required")]
+    st = stages(spark)
+    columns = [c for c in st.rejected.columns if c != "__copies"]
+    assert sorted(map(str, rejected_winners(st.candidates).select(columns).collect())) == sorted(map(str, st.rejected.select(columns).collect()))
+    plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(found._jdf.queryExecution(), "simple")
+    assert "CASE WHEN isnotnull(rejection_reason" in plan  # what a valid row holds stays behind
