@@ -212,6 +212,19 @@ def test_likely_texts_score_higher(spark):
     assert re.fullmatch(r"\d+", str(rows[0].train_tokens))
 
 
+def test_order_of_words_counts(spark):
+    """Texts of the same words differ in score when one has them in an order that the corpus never has."""
+    usual = "old ships carry heavy cargo over calm water " * 20
+    turned = " ".join(reversed(usual.split()))
+    held_out = [i for i in range(200) if zlib.crc32(str(i).encode()) % 7 == 2]
+    texts = [usual] * 60
+    texts[held_out[0]] = turned
+    rows = {r.doc_id: r for r in language_model.score_texts(table(spark, texts)).collect()}
+    ordered, other = rows[held_out[1]], rows[held_out[0]]
+    assert ordered.held_out and other.held_out and ordered.base_score == pytest.approx(other.base_score)
+    assert ordered.score > other.score / 2
+
+
 def test_one_sided_counts_give_finite_estimates():
     table = np.zeros((2, language_model.SLOTS), np.float32)
     table[1] = 1e8
